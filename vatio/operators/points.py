@@ -77,12 +77,14 @@ def to_points(readings: DataFrame, measurement: str = MEASUREMENT, keep: list[st
 def latest_point_per_key(points: DataFrame, order: list[str] = LOG_ORDER) -> DataFrame:
     """One point per (tags, time): the fields of the row greatest by ``order``.
 
+    ``order`` names raw log columns (kept as ``log_<name>``) or, when merging
+    stored points, the ``log_*`` columns themselves.
     ``max_by`` aggregates partially before the shuffle, so re-sent readings
     collapse map-side; the shuffle key is the fine-grained point key, which
-    spreads even a hot home over many tasks.  The ``order`` columns are kept
-    as ``log_<name>`` so later merges can apply the same rule.
+    spreads even a hot home over many tasks.
     """
-    payload = F.struct(*[F.col(c) for c in POINT_FIELDS], *[F.col(c).alias(f"log_{c}") for c in order])
+    payload = F.struct(*[F.col(c) for c in POINT_FIELDS],
+                       *[F.col(c).alias(c if c.startswith("log_") else f"log_{c}") for c in order])
     rank = F.struct(*[F.col(c) for c in order])
     agg = (points.groupBy("measurement", *POINT_TAGS, "time")
            .agg(F.max_by(payload, rank).alias("p")))

@@ -17,6 +17,7 @@ from vatio.functions.labels import shade_label_udf
 from vatio.functions.truthy import json_type, member, present_null, py_truthy
 from vatio.operators.ids import assign_ids
 from vatio.operators.telemetry import config_candidate, decode_payload
+from vatio.session import checkpoint_root
 
 MSG_KEY = ["topic", "partition", "offset"]
 MSG_ORDER = ["timestamp", "partition", "offset"]
@@ -167,15 +168,8 @@ def _hogares_array(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.hogares", "array<variant>")
 
 
-def audit_messages(log: DataFrame) -> DataFrame:
-    """Classify every configuration candidate of the log (re-landed copies each give a row).
-
-    The classification is computed once per distinct log position and joined
-    back, since re-landed copies are identical.
-    """
-    cands = config_candidates(log)
-    distinct = cands.dropDuplicates(MSG_KEY)
-    elements = home_elements(distinct)
+def classify_messages(distinct: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per distinct candidate: valid, loadable, problems, n_homes and first_valid."""
     problems = message_problems(elements)
     doc = F.col("doc")
     per_msg = (distinct.join(problems, MSG_KEY, "left")
@@ -190,26 +184,53 @@ def audit_messages(log: DataFrame) -> DataFrame:
              .agg(F.min(F.struct(*[F.col(c) for c in MSG_ORDER])).alias("m"))
              .select(*[F.col(f"m.{c}").alias(f"_first_{c}") for c in MSG_ORDER]))
     cond = [per_msg[c] == first[f"_first_{c}"] for c in MSG_ORDER]
-    marked = (per_msg.join(F.broadcast(first), cond, "left")
-              .withColumn("first_valid", F.col("valid") & F.col("_first_partition").isNotNull())
-              .drop(*[f"_first_{c}" for c in MSG_ORDER]))
-    return (cands.select(*MSG_KEY).join(marked, MSG_KEY)
-            .select("topic", "partition", "offset", "timestamp", "valid", "loadable", "first_valid",
-                    "n_homes", "problems"))
+    return (per_msg.join(F.broadcast(first), cond, "left")
+            .withColumn("first_valid", F.col("valid") & F.col("_first_partition").isNotNull())
+            .drop(*[f"_first_{c}" for c in MSG_ORDER]))
+
+
+class ConfigMessages:
+    """The configuration candidates of a log, parsed once and checkpointed.
+
+    Configuration documents are a small share of the log but large and
+    nested; parsing, exploding and classifying them once, and cutting the
+    lineage there, keeps every job over them (audit, bootstrap, incremental
+    load, history, drift) from re-parsing the documents.  Re-landed copies
+    are identical, so each log position is classified once.
+    """
 
+    def __init__(self, log: DataFrame):
+        checkpoint_root(log.sparkSession)
+        cands = config_candidates(log)
+        self.positions = cands.select(*MSG_KEY)
+        self.distinct = cands.dropDuplicates(MSG_KEY).checkpoint()
+        self.elements = home_elements(self.distinct).checkpoint()
+        self.per_msg = classify_messages(self.distinct, self.elements).checkpoint()
 
-def loadable_messages(log: DataFrame, audit: DataFrame | None = None) -> DataFrame:
-    """Distinct loadable candidates with their parsed document and ``msg_rank`` order column."""
-    audit = audit if audit is not None else audit_messages(log)
-    keys = audit.where("loadable").select(*MSG_KEY).distinct()
-    return (config_candidates(log).dropDuplicates(MSG_KEY).join(keys, MSG_KEY, "left_semi"))
+    def audit(self) -> DataFrame:
+        """One row per candidate log row (copies included)."""
+        return (self.positions.join(self.per_msg, MSG_KEY)
+                .select("topic", "partition", "offset", "timestamp", "valid", "loadable", "first_valid",
+                        "n_homes", "problems"))
+
+    def keys(self, condition: str) -> DataFrame:
+        return self.per_msg.where(condition).select(*MSG_KEY)
+
+    def messages(self, condition: str) -> DataFrame:
+        return self.distinct.join(self.keys(condition), MSG_KEY, "left_semi")
+
+    def elements_of(self, condition: str) -> DataFrame:
+        return self.elements.join(self.keys(condition), MSG_KEY, "left_semi")
+
+
+def audit_messages(log: DataFrame) -> DataFrame:
+    """Classify every configuration candidate of the log (re-landed copies each give a row)."""
+    return ConfigMessages(log).audit()
 
 
-def bootstrap_message(log: DataFrame, audit: DataFrame | None = None) -> DataFrame:
-    """The first valid message, one copy, only when it is loadable (else empty)."""
-    audit = audit if audit is not None else audit_messages(log)
-    keys = audit.where("first_valid AND loadable").select(*MSG_KEY).distinct()
-    return config_candidates(log).dropDuplicates(MSG_KEY).join(keys, MSG_KEY, "left_semi")
+def loadable_messages(log: DataFrame, msgs: "ConfigMessages | None" = None) -> DataFrame:
+    """Distinct loadable candidates with their parsed document."""
+    return (msgs or ConfigMessages(log)).messages("loadable")
 
 
 # --- tables of one load (the bootstrap) -------------------------------------------------
@@ -252,13 +273,12 @@ def shades_of(elements: DataFrame, order: list[str]) -> DataFrame:
     return _first_per(items, ["generator_id", "shade_index"], order + ["spos"])
 
 
-def bootstrap_tables(spark, log: DataFrame) -> dict[str, DataFrame]:
+def bootstrap_tables(spark, log: DataFrame, msgs: ConfigMessages | None = None) -> dict[str, DataFrame]:
     """The six tables the context job loads from the first valid message into a fresh store."""
-    audit = audit_messages(log)
-    msg = bootstrap_message(log, audit)
-    elements = home_elements(msg).cache()
+    msgs = msgs or ConfigMessages(log)
+    elements = msgs.elements_of("first_valid AND loadable")
     # Tariffs are written only by a successful load.
-    loaded = msg.select(F.lit(1).alias("_one")).limit(1)
+    loaded = msgs.keys("first_valid AND loadable").select(F.lit(1).alias("_one")).limit(1)
     tariffs = seed_tariffs(spark).withColumn("_one", F.lit(1)).join(loaded, "_one", "left_semi").drop("_one")
     order = ["pos"]
     homes = homes_of(elements, order)
@@ -268,8 +288,7 @@ def bootstrap_tables(spark, log: DataFrame) -> dict[str, DataFrame]:
                                                                        "max_power")
     generator = generators_of(elements, order).select("generator_id", "home_id", "max_power")
     battery = batteries_of(elements, order).select("battery_id", "home_id", "capacity")
-    shades = shades_of(elements, order)
-    shade = assign_ids(shades, "shade_id", ["pos", "spos"], F.lit(0)).select(
+    shade = assign_ids(shades_of(elements, order), "shade_id", ["pos", "spos"], 0).select(
         "shade_id", "generator_id", "shade_index", "shade_label")
     return {"tariffs": tariffs, "home": home, "device": device, "generator": generator,
             "battery": battery, "generator_shade": shade}

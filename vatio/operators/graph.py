@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vatio.session import checkpoint_root
+
 
 def connected_homes(claims: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(home_id, group_id) for every home in ``claims(home_id, id)``; group_id is the least home."""
+    checkpoint_root(claims.sparkSession)
     edges = claims.where(F.col("home_id").isNotNull() & F.col("id").isNotNull()).distinct().checkpoint()
     labels = edges.select("home_id").distinct().withColumn("label", F.col("home_id")).checkpoint()
     for _ in range(max_rounds):

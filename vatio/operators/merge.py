@@ -50,8 +50,8 @@ def _conflicting_ranks(claims: DataFrame, id_col: str) -> DataFrame:
 
 def decide_skips(elements: DataFrame, store, max_rounds: int = 10_000) -> list[int]:
     """Ranks of messages skipped for a second generator or battery, in rounds."""
-    gen = _claims(elements, store.generator, "generator_id", "generator").cache()
-    bat = _claims(elements, store.battery, "battery_id", "battery").cache()
+    gen = _claims(elements, store.generator, "generator_id", "generator").checkpoint()
+    bat = _claims(elements, store.battery, "battery_id", "battery").checkpoint()
     skipped: list[int] = []
     for _ in range(max_rounds):
         keep_g = gen.where(~F.col("msg_rank").isin(skipped)) if skipped else gen
@@ -62,17 +62,14 @@ def decide_skips(elements: DataFrame, store, max_rounds: int = 10_000) -> list[i
         if first is None:
             break
         skipped.append(int(first))
-    gen.unpersist()
-    bat.unpersist()
     return skipped
 
 
 def incremental_load(spark, log: DataFrame, store) -> dict[str, DataFrame]:
     """Rows each stored table gains from applying every loadable message in order."""
-    audit = C.audit_messages(log)
-    msgs = ranked_messages(C.loadable_messages(log, audit)).cache()
-    elements = (C.home_elements(msgs.drop("msg_rank"))
-                .join(msgs.select(*MSG_KEY, "msg_rank"), MSG_KEY)).cache()
+    cm = C.ConfigMessages(log)
+    msgs = ranked_messages(cm.messages("loadable")).checkpoint()
+    elements = cm.elements_of("loadable").join(msgs.select(*MSG_KEY, "msg_rank"), MSG_KEY).checkpoint()
     skipped = decide_skips(elements, store)
     applied = elements.where(~F.col("msg_rank").isin(skipped)) if skipped else elements
     order = ["msg_rank", "pos"]
@@ -106,8 +103,7 @@ def incremental_load(spark, log: DataFrame, store) -> dict[str, DataFrame]:
 
 def device_config_history(log: DataFrame) -> DataFrame:
     """Validity intervals of each load's declared (home, type, max power) across loadable messages."""
-    msgs = C.loadable_messages(log)
-    loads = C.load_items(C.home_elements(msgs)).where(F.col("device_id").isNotNull())
+    loads = C.load_items(C.ConfigMessages(log).elements_of("loadable")).where(F.col("device_id").isNotNull())
     first = (loads.withColumn("_rn", F.row_number().over(
         Window.partitionBy(*MSG_KEY, "device_id").orderBy("pos", "lpos"))).where("_rn = 1"))
     decl = F.struct(F.col("hogar").alias("home_id"), "device_type", "max_power")
@@ -127,8 +123,7 @@ def device_config_history(log: DataFrame) -> DataFrame:
 
 def config_store_drift(log: DataFrame, stored_device: DataFrame) -> DataFrame:
     """Loads added, removed or changed between each home's latest loadable message and the store."""
-    msgs = C.loadable_messages(log)
-    elements = C.home_elements(msgs).where(F.col("hogar").isNotNull())
+    elements = C.ConfigMessages(log).elements_of("loadable").where(F.col("hogar").isNotNull())
     latest = (elements.select("hogar", *MSG_KEY, *[F.col(c).alias(f"_{c}") for c in ["timestamp"]])
               .groupBy("hogar")
               .agg(F.max(F.struct("_timestamp", "partition", "offset", "topic")).alias("m"))

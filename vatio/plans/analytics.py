@@ -73,8 +73,7 @@ def unknown_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconfigured_home_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     from vatio.operators import config as C
-    lg = log(spark, data_dir)
-    configured = C.home_elements(C.loadable_messages(lg)).select("hogar")
+    configured = C.ConfigMessages(log(spark, data_dir)).elements_of("loadable").select("hogar")
     return An.unconfigured_home_readings(points(spark, data_dir), store(spark, data_dir).home, configured)
 
 

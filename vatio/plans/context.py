@@ -67,11 +67,7 @@ def shared_id_home_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     from vatio.operators.graph import shared_id_groups
     from vatio.plans.common import store
-    lg = log(spark, data_dir)
-    audit = C.audit_messages(lg)
-    valid_keys = audit.where("valid").select(*C.MSG_KEY).distinct()
-    msgs = C.config_candidates(lg).dropDuplicates(C.MSG_KEY).join(valid_keys, C.MSG_KEY, "left_semi")
-    elements = C.home_elements(msgs)
+    elements = C.ConfigMessages(log(spark, data_dir)).elements_of("valid")
     st = store(spark, data_dir)
     claims = (C.load_items(elements).select(F.col("hogar").alias("home_id"), F.col("device_id").alias("id"))
               .unionByName(elements.select(F.col("hogar").alias("home_id"), F.col("generator_id").alias("id")))

@@ -38,14 +38,18 @@ def build_session(app_name: str = "vatio", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages and stage intermediate tables here, never in a
-    machine-local temporary folder.
+    machine-local temporary folder.  When the session names none, a folder
+    under the session's warehouse directory (shared storage on a cluster) is
+    set as the checkpoint directory.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_checkpoints"
+        spark.conf.set(CHECKPOINT_KEY, path)
     if path.startswith("file:"):
         path = path[len("file:"):]
     spark.sparkContext.setCheckpointDir(path)

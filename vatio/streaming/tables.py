@@ -15,8 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(path) and any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(path))
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through the Hadoop file system, so shared stores (HDFS, object stores) work."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether a table folder holds data (any non-hidden entry)."""
+    spark = spark or SparkSession.getActiveSession()
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(p))
 
 
 def read_partitions(spark: SparkSession, path: str, part_col: str, values: list, schema) -> DataFrame:
@@ -30,7 +47,7 @@ def stage_and_swap(spark: SparkSession, rows: DataFrame, table: str, part_col: s
                    batch_id: int) -> None:
     """Replace the partitions present in ``rows`` with ``rows``, via a staged copy."""
     stage = os.path.join(stage_root, f"batch={batch_id}")
-    if not os.path.exists(os.path.join(stage, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(stage, "_SUCCESS")):
         rows.write.mode("overwrite").partitionBy(part_col).parquet(stage)
     staged = spark.read.parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

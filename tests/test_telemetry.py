@@ -125,3 +125,14 @@ def test_enriched_counts_on_odd_tables(spark, data_root):
     assert r.where(F.col("hogar").isNull() | F.col("id_disp").isNull() | F.col("tm").isNull()).count() == 0
     # every reading row keeps its log position (re-landed copies give their own rows)
     assert r.count() >= r.select("partition", "offset").distinct().count()
+
+
+def test_point_corrections(spark):
+    # A made-up reading re-sent with a corrected energy, then an identical re-send of another key.
+    rows = log_df(spark, [reading({"E": 100}), reading({"E": 250, "I": 11}), reading({"tm": 7}), reading({"tm": 7})])
+    ok, _ = P.split_rejected(readings_with_log(rows))
+    out = P.point_corrections(ok).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.n_readings, r.first_energy_wh, r.final_energy_wh, r.first_current, r.final_current) == (2, 100.0, 250.0,
+                                                                                                     10.0, 11.0)

@@ -124,3 +124,26 @@ def to_line_protocol(points: DataFrame) -> DataFrame:
 
 def select_points(df: DataFrame) -> DataFrame:
     return df.select(*POINT_COLUMNS)
+
+
+def point_corrections(storable_readings: DataFrame) -> DataFrame:
+    """Point keys whose final reading differs from the first one received.
+
+    ``storable_readings`` are enriched readings (with log columns) that the
+    point store can hold.  First and final are the least and greatest by log
+    timestamp, partition and offset; both are found in one partially
+    aggregated pass over the fine-grained point key.
+    """
+    order = F.struct(*[F.col(c) for c in LOG_ORDER])
+    vals = F.struct("E_safe", "V_safe", "I_safe", "Pmax_safe", F.col("timestamp").alias("ts"))
+    keyed = storable_readings.withColumn("tipo_disp", F.coalesce(F.col("tipo_disp"), F.lit("unknown")))
+    agg = (keyed.groupBy("hogar", "tipo_disp", "id_disp", "tm")
+           .agg(F.count("*").alias("n_readings"), F.min_by(vals, order).alias("a"), F.max_by(vals, order).alias("b")))
+    differs = F.lit(False)
+    for c in ("E_safe", "V_safe", "I_safe", "Pmax_safe"):
+        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    return (agg.where(differs)
+            .select("hogar", "tipo_disp", "id_disp", F.timestamp_millis(F.col("tm")).alias("time"), "n_readings",
+                    F.col("a.E_safe").alias("first_energy_wh"), F.col("b.E_safe").alias("final_energy_wh"),
+                    F.col("a.I_safe").alias("first_current"), F.col("b.I_safe").alias("final_current"),
+                    F.col("b.ts").alias("replaced_at")))

@@ -13,7 +13,10 @@ from vatio.streaming.telemetry_job import TelemetryJob
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Sorted rows, sums compared to 9 significant digits (summation order differs by batch)."""
+    def norm(v):
+        return float(f"{v:.9g}") if isinstance(v, float) else v
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,7 @@ def voltage_quality_by_home(points: DataFrame) -> DataFrame:
                 F.count_if(F.col("low_voltage_flag") == 1).alias("n_low"),
                 F.min(F.when(measured, F.col("voltage"))).alias("min_voltage")))
     return agg.select("hogar", "day", "n_points", "n_measured", "n_low",
-                      F.when(F.col("n_measured") > 0, F.col("n_low") / F.col("n_measured")).alias("low_share"),
+                      F.try_divide(F.col("n_low"), F.col("n_measured")).alias("low_share"),
                       "min_voltage")
 
 
@@ -132,7 +132,7 @@ def device_power_over_rating(points: DataFrame, device: DataFrame) -> DataFrame:
     return (points.join(rating, ["hogar", "id_disp"])
             .where(F.col("abs_power") > F.col("max_power"))
             .select("hogar", "tipo_disp", "id_disp", "time", "abs_power", "max_power",
-                    (F.col("abs_power") / F.col("max_power")).alias("ratio")))
+                    F.try_divide(F.col("abs_power"), F.col("max_power")).alias("ratio")))
 
 
 def consumption_zscore_alerts(points: DataFrame, lookback_hours: int = 168, min_hours: int = 24,
@@ -149,7 +149,7 @@ def consumption_zscore_alerts(points: DataFrame, lookback_hours: int = 168, min_
     b = (hourly.withColumn("baseline_hours", F.count("*").over(w).cast("int"))
          .withColumn("baseline_mean", F.avg("energy_kwh").over(w))
          .withColumn("baseline_std", F.stddev_pop("energy_kwh").over(w)))
-    z = (F.col("energy_kwh") - F.col("baseline_mean")) / F.col("baseline_std")
+    z = F.try_divide(F.col("energy_kwh") - F.col("baseline_mean"), F.col("baseline_std"))
     return (b.where((F.col("baseline_hours") >= min_hours) & (F.col("baseline_std") > 0))
             .withColumn("z", z).where(F.col("z") > z_min)
             .select(*SERIES, "hour", "energy_kwh", "baseline_hours", "baseline_mean", "baseline_std", "z"))
@@ -193,7 +193,7 @@ def generator_capacity_factor(points: DataFrame, generator: DataFrame) -> DataFr
            .agg(F.first("rated_kw").alias("rated_kw"), F.sum("energy_abs_kwh").alias("generated_kwh"),
                 F.count("*").alias("n_points")))
     return agg.select("generator_id", "home_id", "day", "rated_kw", "generated_kwh",
-                      F.when(F.col("rated_kw") != 0, F.col("generated_kwh") / (F.col("rated_kw") * 24))
+                      F.when(F.col("rated_kw") != 0, F.try_divide(F.col("generated_kwh"), F.col("rated_kw") * 24))
                       .alias("capacity_factor"), "n_points")
 
 

@@ -199,7 +199,7 @@ def generation_share(points: DataFrame, gen_flag: DataFrame, device: DataFrame,
     c = F.coalesce(F.col("c"), F.lit(0.0))
     g = F.coalesce(F.col("g"), F.lit(0.0))
     return out.select("home_id", c.alias("consumption_kwh"), g.alias("generation_kwh"),
-                      F.when(c != 0, F.least(g, c) / c).alias("share"),
+                      F.when(c != 0, F.try_divide(F.least(g, c), c)).alias("share"),
                       F.greatest(g - c, F.lit(0.0)).alias("surplus_kwh"))
 
 

@@ -25,6 +25,15 @@ LOG_ORDER = ["timestamp", "partition", "offset"]
 _FINITE_CHECKED = ["E_safe", "V_safe", "I_safe", "Pmax_safe", "power", "energy_kwh"]
 
 
+def point_time(tm: Column) -> Column:
+    """``tm`` as a millisecond instant, null outside the representable range.
+
+    The guard sits inside the expression, so the conversion is safe wherever
+    the optimizer moves a predicate on the point time.
+    """
+    return F.timestamp_millis(F.when((tm >= F.lit(MIN_TM)) & (tm <= F.lit(MAX_TM)), tm))
+
+
 def _non_finite(c: Column) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
 
@@ -58,7 +67,7 @@ def to_points(readings: DataFrame, measurement: str = MEASUREMENT, keep: list[st
         F.col("hogar"),
         F.coalesce(F.col("tipo_disp"), F.lit("unknown")).alias("tipo_disp"),
         F.col("id_disp"),
-        F.timestamp_millis(F.col("tm")).alias("time"),
+        point_time(F.col("tm")).alias("time"),
         F.col("E_safe").alias("energy_wh"),
         F.col("energy_kwh"),
         F.col("power").alias("power_calc"),
@@ -143,7 +152,7 @@ def point_corrections(storable_readings: DataFrame) -> DataFrame:
     for c in ("E_safe", "V_safe", "I_safe", "Pmax_safe"):
         differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
     return (agg.where(differs)
-            .select("hogar", "tipo_disp", "id_disp", F.timestamp_millis(F.col("tm")).alias("time"), "n_readings",
+            .select("hogar", "tipo_disp", "id_disp", point_time(F.col("tm")).alias("time"), "n_readings",
                     F.col("a.E_safe").alias("first_energy_wh"), F.col("b.E_safe").alias("final_energy_wh"),
                     F.col("a.I_safe").alias("first_current"), F.col("b.I_safe").alias("final_current"),
                     F.col("b.ts").alias("replaced_at")))

@@ -21,9 +21,24 @@ def _log_path(data_dir: str, name: str = "energy_log") -> str:
     return path if os.path.exists(path) else os.path.join(data_dir, name)
 
 
+def spread_if_undersplit(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster runs tasks at once.
+
+    JSON parsing is the costliest step of every telemetry job.  A log held in
+    a few large row groups would be parsed by a few tasks; a large log
+    (thousands of files) already has many splits and is left as it is, so
+    this adds a shuffle only where the input is small.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_message_log(spark: SparkSession, data_dir: str, name: str = "energy_log") -> DataFrame:
     """Bounded scan of a log stored as Parquet with the Kafka source's columns."""
-    return spark.read.schema(LOG_SCHEMA).parquet(_log_path(data_dir, name))
+    return spread_if_undersplit(spark.read.schema(LOG_SCHEMA).parquet(_log_path(data_dir, name)))
 
 
 def read_log_stream(spark: SparkSession, data_dir: str, name: str = "energy_log",

@@ -48,7 +48,7 @@ def stage_and_swap(spark: SparkSession, rows: DataFrame, table: str, part_col: s
     """Replace the partitions present in ``rows`` with ``rows``, via a staged copy."""
     stage = os.path.join(stage_root, f"batch={batch_id}")
     if not path_exists(spark, os.path.join(stage, "_SUCCESS")):
-        rows.write.mode("overwrite").partitionBy(part_col).parquet(stage)
+        rows.repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(stage)
     staged = spark.read.parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table))

@@ -78,3 +78,58 @@ SELECT home_id,
   CASE WHEN n_home > 0 AND blockers = 0 THEN n_bill ELSE 0 END AS bills_removed
 FROM c
 """
+
+
+# Reference SQL: required columns that are null (row key = the table's first column).
+STORE_MISSING_REQUIRED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, CAST({first} AS VARCHAR) AS row_key, '{col}' AS column_name "
+    f"FROM {table} WHERE {col} IS NULL"
+    for table, first, cols in [
+        ("ctx_tariffs", "tariff_id", ["tariff_id", "tariff_name", "price_per_kwh"]),
+        ("ctx_home", "home_id", ["home_id", "tariff_id"]),
+        ("ctx_device", "device_id", ["device_id", "home_id", "device_type", "max_power"]),
+        ("ctx_generator", "generator_id", ["generator_id", "home_id", "max_power"]),
+        ("ctx_battery", "battery_id", ["battery_id", "home_id", "capacity"]),
+        ("ctx_generator_shade", "shade_id", ["shade_id", "generator_id", "shade_index", "shade_label"]),
+        ("ctx_anomalies", "anomaly_id", ["anomaly_id", "home_id", "timestamp", "anomaly_type"]),
+        ("ctx_energy_bills", "bill_id", ["bill_id", "home_id", "tariff_id", "billing_period_start",
+                                         "billing_period_end", "total_consumption_kwh", "total_cost"]),
+    ]
+    for col in cols)
+
+# Reference SQL: key values held by more than one row.
+STORE_DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS key_name, {value} AS key_value, count(*) AS n_rows "
+    f"FROM {table} WHERE {nonnull} GROUP BY {value} HAVING count(*) > 1"
+    for table, name, value, nonnull in [
+        ("ctx_tariffs", "tariff_id", "CAST(tariff_id AS VARCHAR)", "tariff_id IS NOT NULL"),
+        ("ctx_tariffs", "tariff_name", "tariff_name", "tariff_name IS NOT NULL"),
+        ("ctx_home", "home_id", "home_id", "home_id IS NOT NULL"),
+        ("ctx_device", "device_id", "device_id", "device_id IS NOT NULL"),
+        ("ctx_generator", "generator_id", "generator_id", "generator_id IS NOT NULL"),
+        ("ctx_generator", "home_id", "home_id", "home_id IS NOT NULL"),
+        ("ctx_battery", "battery_id", "battery_id", "battery_id IS NOT NULL"),
+        ("ctx_battery", "home_id", "home_id", "home_id IS NOT NULL"),
+        ("ctx_generator_shade", "shade_id", "CAST(shade_id AS VARCHAR)", "shade_id IS NOT NULL"),
+        ("ctx_generator_shade", "generator_id|shade_index", "generator_id || '|' || CAST(shade_index AS VARCHAR)",
+         "generator_id IS NOT NULL AND shade_index IS NOT NULL"),
+        ("ctx_anomalies", "anomaly_id", "CAST(anomaly_id AS VARCHAR)", "anomaly_id IS NOT NULL"),
+        ("ctx_energy_bills", "bill_id", "CAST(bill_id AS VARCHAR)", "bill_id IS NOT NULL"),
+    ])
+
+# Reference SQL: non-null foreign keys matching no parent value.
+STORE_ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{ccol}' AS child_column, CAST(c.{first} AS VARCHAR) AS row_key, "
+    f"CAST(c.{ccol} AS VARCHAR) AS missing_value FROM {child} c "
+    f"WHERE c.{ccol} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})"
+    for child, first, ccol, parent, pcol in [
+        ("ctx_home", "home_id", "tariff_id", "ctx_tariffs", "tariff_id"),
+        ("ctx_device", "device_id", "home_id", "ctx_home", "home_id"),
+        ("ctx_generator", "generator_id", "home_id", "ctx_home", "home_id"),
+        ("ctx_battery", "battery_id", "home_id", "ctx_home", "home_id"),
+        ("ctx_anomalies", "anomaly_id", "home_id", "ctx_home", "home_id"),
+        ("ctx_energy_bills", "bill_id", "home_id", "ctx_home", "home_id"),
+        ("ctx_generator_shade", "shade_id", "generator_id", "ctx_generator", "generator_id"),
+        ("ctx_anomalies", "anomaly_id", "device_id", "ctx_device", "device_id"),
+        ("ctx_energy_bills", "bill_id", "tariff_id", "ctx_tariffs", "tariff_id"),
+    ])

@@ -36,8 +36,10 @@ def config_candidate(text: Column) -> Column:
 def parse_readings(decoded: DataFrame) -> DataFrame:
     """Parse ``text`` into the reading members, flattened next to the log columns."""
     parsed = F.from_json("text", READING_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
-    return decoded.withColumn("r", parsed).select(
-        "*", *[F.col(f"r.{f.name}").alias(f.name) for f in READING_SCHEMA.fields]).drop("r")
+    # The parse is a one-row generator: predicates on parsed members stay
+    # above it, so each payload is parsed exactly once (a projection would let
+    # every pushed-down predicate re-parse the payload).
+    return decoded.select("*", F.inline(F.array(parsed)))
 
 
 def keep_identified(df: DataFrame) -> DataFrame:

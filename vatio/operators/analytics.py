@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vatio.operators.billing import classify_points
+from vatio.operators.billing import daily_classed_totals
 from vatio.operators.series import sessionize
 
 SERIES = ["hogar", "id_disp"]
@@ -27,11 +27,9 @@ def daily_device_energy(points: DataFrame) -> DataFrame:
 
 
 def home_energy_balance_daily(points: DataFrame, device: DataFrame, generator: DataFrame) -> DataFrame:
-    classed = classify_points(points, device, generator)
-    per = (classed.groupBy("hogar", F.to_date("time").alias("day"))
-           .agg(F.sum(F.when(F.col("cls") == "consumption", F.col("energy_abs_kwh")).otherwise(0.0)).alias("c"),
-                F.sum(F.when(F.col("cls") == "generation", F.col("energy_abs_kwh")).otherwise(0.0)).alias("g")))
-    return per.select("hogar", "day", F.col("c").alias("consumption_kwh"), F.col("g").alias("generation_kwh"),
+    per = daily_classed_totals(points, device, generator)
+    return per.select(F.col("home_id").alias("hogar"), "day", F.col("c").alias("consumption_kwh"),
+                      F.col("g").alias("generation_kwh"),
                       F.greatest(F.col("c") - F.col("g"), F.lit(0.0)).alias("import_kwh"),
                       F.greatest(F.col("g") - F.col("c"), F.lit(0.0)).alias("export_kwh"))
 
@@ -169,20 +167,25 @@ def stale_devices(points: DataFrame, device: DataFrame,
 
 
 def unknown_device_readings(points: DataFrame, device: DataFrame, generator: DataFrame) -> DataFrame:
+    """Series whose device id is neither a stored device nor a stored generator.
+
+    Points are summarised per series first, so the anti join sees one row per series.
+    """
     known = (device.select(F.col("device_id").alias("id_disp"))
              .union(generator.select(F.col("generator_id").alias("id_disp"))).distinct())
-    return (points.join(known, "id_disp", "left_anti")
-            .groupBy(*SERIES)
-            .agg(F.count("*").alias("n_points"), F.min("time").alias("first_time"),
-                 F.max("time").alias("last_time"), F.array_sort(F.collect_set("tipo_disp")).alias("tipo_values")))
+    per = (points.groupBy(*SERIES)
+           .agg(F.count("*").alias("n_points"), F.min("time").alias("first_time"),
+                F.max("time").alias("last_time"), F.array_sort(F.collect_set("tipo_disp")).alias("tipo_values")))
+    return per.join(known, "id_disp", "left_anti").select(*SERIES, "n_points", "first_time", "last_time",
+                                                          "tipo_values")
 
 
 def unconfigured_home_readings(points: DataFrame, home: DataFrame, configured: DataFrame) -> DataFrame:
     known = home.select(F.col("home_id").alias("hogar")).union(configured.select("hogar")).distinct()
-    return (points.join(known, "hogar", "left_anti")
-            .groupBy("hogar")
-            .agg(F.count("*").alias("n_points"), F.count_distinct("id_disp").alias("n_devices"),
-                 F.min("time").alias("first_time"), F.max("time").alias("last_time")))
+    per = (points.groupBy("hogar")
+           .agg(F.count("*").alias("n_points"), F.count_distinct("id_disp").alias("n_devices"),
+                F.min("time").alias("first_time"), F.max("time").alias("last_time")))
+    return per.join(known, "hogar", "left_anti")
 
 
 def generator_capacity_factor(points: DataFrame, generator: DataFrame) -> DataFrame:

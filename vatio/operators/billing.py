@@ -86,16 +86,29 @@ def classify_points(points: DataFrame, device: DataFrame, generator: DataFrame)
             .withColumn("cls", cls).where(F.col("cls").isNotNull()).drop("_dev", "_gen"))
 
 
+def classed_totals(points: DataFrame, device: DataFrame, generator: DataFrame, keys: list[str]) -> DataFrame:
+    """Consumption (``c``), generation (``g``) and classed point count (``n``) per ``keys``.
+
+    Points are first summed per (keys, device) — partially aggregated
+    map-side — so the id-set joins see one row per device and group instead
+    of one per point, and a hot home or device never skews them.
+    """
+    per_device = (points.groupBy(*keys, "id_disp")
+                  .agg(F.sum("energy_abs_kwh").alias("_e"), F.count("*").alias("_n")))
+    classed = classify_points(per_device, device, generator)
+    return (classed.groupBy(*keys)
+            .agg(F.sum(F.when(F.col("cls") == "consumption", F.col("_e")).otherwise(0.0)).alias("c"),
+                 F.sum(F.when(F.col("cls") == "generation", F.col("_e")).otherwise(0.0)).alias("g"),
+                 F.sum("_n").alias("n")))
+
+
 def metered_usage(points: DataFrame, home: DataFrame, device: DataFrame, generator: DataFrame,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Consumption, generation and export per home and billing period, from telemetry."""
-    classed = classify_points(points, device, generator)
-    per = (classed.withColumn("period_offset", period_offset(F.col("time"), as_of))
-           .where(F.col("period_offset").isNotNull())
-           .groupBy(F.col("hogar").alias("home_id"), "period_offset")
-           .agg(F.sum(F.when(F.col("cls") == "consumption", F.col("energy_abs_kwh")).otherwise(0.0)).alias("c"),
-                F.sum(F.when(F.col("cls") == "generation", F.col("energy_abs_kwh")).otherwise(0.0)).alias("g"),
-                F.count("*").alias("n")))
+    dated = (points.withColumn("period_offset", period_offset(F.col("time"), as_of))
+             .where(F.col("period_offset").isNotNull())
+             .withColumnRenamed("hogar", "home_id"))
+    per = classed_totals(dated, device, generator, ["home_id", "period_offset"])
     periods = billing_periods(home, as_of)
     out = periods.join(per, ["home_id", "period_offset"], "left")
     c = F.coalesce(F.col("c"), F.lit(0.0))
@@ -177,9 +190,11 @@ def top_consuming_homes(points: DataFrame, device: DataFrame, k: int = 10, bucke
     best k of those per month, so no task ranks all homes of a month.
     """
     dev = device.select(F.col("device_id").alias("id_disp")).distinct()
-    per = (points.join(dev, "id_disp", "left_semi")
-           .groupBy(F.trunc(F.col("time"), "month").alias("month"), F.col("hogar").alias("home_id"))
-           .agg(F.sum("energy_abs_kwh").alias("consumption_kwh")))
+    per_device = (points.groupBy(F.trunc(F.col("time"), "month").alias("month"), F.col("hogar").alias("home_id"),
+                                 "id_disp")
+                  .agg(F.sum("energy_abs_kwh").alias("_e")))
+    per = (per_device.join(dev, "id_disp", "left_semi").groupBy("month", "home_id")
+           .agg(F.sum("_e").alias("consumption_kwh")))
     order = [F.col("consumption_kwh").desc(), F.col("home_id").asc()]
     bucket = F.pmod(F.xxhash64("home_id"), F.lit(buckets))
     local = (per.withColumn("_b", bucket)
@@ -191,10 +206,7 @@ def top_consuming_homes(points: DataFrame, device: DataFrame, k: int = 10, bucke
 
 def generation_share(points: DataFrame, gen_flag: DataFrame, device: DataFrame, generator: DataFrame) -> DataFrame:
     homes = gen_flag.where("has_generator").select("home_id")
-    classed = classify_points(points, device, generator)
-    per = (classed.groupBy(F.col("hogar").alias("home_id"))
-           .agg(F.sum(F.when(F.col("cls") == "consumption", F.col("energy_abs_kwh")).otherwise(0.0)).alias("c"),
-                F.sum(F.when(F.col("cls") == "generation", F.col("energy_abs_kwh")).otherwise(0.0)).alias("g")))
+    per = classed_totals(points.withColumnRenamed("hogar", "home_id"), device, generator, ["home_id"])
     out = homes.join(per, "home_id", "left")
     c = F.coalesce(F.col("c"), F.lit(0.0))
     g = F.coalesce(F.col("g"), F.lit(0.0))
@@ -257,11 +269,8 @@ def bill_period_overlaps(bills: DataFrame, days: int = PERIOD_DAYS) -> DataFrame
 
 def daily_classed_totals(points: DataFrame, device: DataFrame, generator: DataFrame) -> DataFrame:
     """Per home and UTC day: consumption and generation energy and classed point count."""
-    classed = classify_points(points, device, generator)
-    return (classed.groupBy(F.col("hogar").alias("home_id"), F.to_date("time").alias("day"))
-            .agg(F.sum(F.when(F.col("cls") == "consumption", F.col("energy_abs_kwh")).otherwise(0.0)).alias("c"),
-                 F.sum(F.when(F.col("cls") == "generation", F.col("energy_abs_kwh")).otherwise(0.0)).alias("g"),
-                 F.count("*").alias("n")))
+    dated = points.withColumn("day", F.to_date("time")).withColumnRenamed("hogar", "home_id")
+    return classed_totals(dated, device, generator, ["home_id", "day"])
 
 
 def bill_meter_reconciliation(bills: DataFrame, points: DataFrame, device: DataFrame,

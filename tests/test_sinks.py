@@ -56,3 +56,28 @@ def test_history_merge_closes_open_version(spark):
     out = sorted(tuple(r) for r in jobs.merge_device_history(existing, new).collect())
     assert out == [("D1", 1, "H1", "x", 1.0, t[0], t[1], False), ("D1", 2, "H1", "x", 2.0, t[1], None, True),
                    ("D2", 1, "H1", "y", 5.0, t[0], t[2], False), ("D2", 2, "H2", "y", 5.0, t[2], None, True)]
+
+
+def test_context_stream_loads_each_message_once(spark, tmp_dir):
+    from vatio.streaming.context_job import ContextJob
+    from vatio.schemas import LOG_SCHEMA
+    from tests.helpers import log_rows
+    src = os.path.join(tmp_dir, "log")
+    m1 = {"info": True, "hogares": [{"hogar": "H1", "cargas": [{"id": "D1", "tipo": "x", "pot_max": 1}]}]}
+    m2 = {"info": True, "hogares": [{"hogar": "H2", "cargas": [{"id": "D1", "tipo": "y", "pot_max": 2},
+                                                              {"id": "D2", "tipo": "y", "pot_max": 2}]}]}
+    spark.createDataFrame(log_rows([m1]), LOG_SCHEMA).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(log_rows([m2], start_offset=1), LOG_SCHEMA).write.parquet(os.path.join(src, "b"))
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+
+    def run():
+        stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", "1")
+                  .option("recursiveFileLookup", "true").parquet(src))
+        ContextJob(spark, store, os.path.join(tmp_dir, "job")).start(stream).awaitTermination()
+    run()
+    homes = sorted(tuple(r) for r in store.table("home").collect())
+    devices = sorted((r.device_id, r.home_id) for r in store.table("device").collect())
+    assert [h for h, _ in homes] == ["H1", "H2"] and devices == [("D1", "H1"), ("D2", "H2")]
+    before = store.current_run()
+    run()  # restart from the checkpoint: nothing new
+    assert store.current_run() == before

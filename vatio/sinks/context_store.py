@@ -89,11 +89,13 @@ class ContextStore:
         empty = {t: self.spark.createDataFrame([], STORE_SCHEMAS[t]) for t in TABLES}
         return self._commit_all(empty)
 
-    def _commit_all(self, tables: dict[str, DataFrame]) -> str:
+    def _commit_all(self, tables: dict[str, DataFrame], source: str | None = None) -> str:
         run = uuid.uuid4().hex
         for name in TABLES:
             tables[name].select(*[c.split()[0] for c in STORE_SCHEMAS[name].split(", ")]) \
                 .write.mode("errorifexists").parquet(self._run_path(run, name))
+        if source is not None:
+            self._write_text(os.path.join(self.root, "runs", run, "_SOURCE"), source)
         self._write_text(os.path.join(self.root, "runs", run, "_COMMITTED"), run)
         tmp = os.path.join(self.root, f"_CURRENT.{run}")
         self._write_text(tmp, run)
@@ -116,7 +118,12 @@ class ContextStore:
             found += [tuple(r) for r in df.limit(20).collect()]
         return found
 
-    def commit(self, changes: dict[str, DataFrame], mode: str = "append") -> str | None:
+    def last_source(self) -> str | None:
+        """The source marker recorded by the current run's commit (e.g. the last applied batch)."""
+        run = self.current_run()
+        return None if run is None else self._read_text(os.path.join(self.root, "runs", run, "_SOURCE"))
+
+    def commit(self, changes: dict[str, DataFrame], mode: str = "append", source: str | None = None) -> str | None:
         """Apply ``changes`` (rows per table) to the current run as one all-or-nothing commit.
 
         ``mode='append'`` adds the rows to the stored ones, ``'replace'`` uses
@@ -141,4 +148,4 @@ class ContextStore:
         if problems:
             raise ConstraintViolation(problems)
         # The new run is written to its own folder, so reading the current run meanwhile is safe.
-        return self._commit_all(new)
+        return self._commit_all(new, source)

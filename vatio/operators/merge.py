@@ -7,7 +7,7 @@ whole.  Whether a message is skipped depends on the messages applied before
 it, so the decision is reached in rounds: assume every undecided message
 applies, find the earliest message that conflicts, skip it, and repeat.  Each
 round is one set-based Spark job over the generator and battery claims; the
-driver only keeps the list of skipped message keys, and the number of rounds
+Spark driver only keeps the list of skipped message keys, and the number of rounds
 is the number of skipped messages plus one.
 """
 

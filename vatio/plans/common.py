@@ -19,7 +19,7 @@ def store(spark: SparkSession, data_dir: str) -> StoreTables:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched readings (the contract columns only)."""
+    """Enriched readings with the published reading columns only."""
     return enriched_readings(log(spark, data_dir))
 
 

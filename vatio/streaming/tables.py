@@ -59,3 +59,12 @@ def overwrite_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table))
+
+
+def overwrite_partitions(rows: DataFrame, table: str, part_col: str) -> None:
+    """Replace the partitions present in ``rows``, for content computed from other tables only.
+
+    Rewriting the same content again is harmless, so no staging is needed.
+    """
+    (rows.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(table))

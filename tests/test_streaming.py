@@ -59,6 +59,10 @@ def test_stream_equals_batch(spark, data_root, split_log, tmp_dir):
                                                          F.struct("time", "tipo_disp")).alias("m")).collect()
     assert all(status[(r.hogar, r.id_disp)].last_time == r.m.time for r in last)
 
+    from vatio.operators.analytics import quality_flag_episodes
+    cols = ["flag", "hogar", "id_disp", "episode_start", "episode_end", "n_points"]
+    assert rows(job.read_episodes().select(*cols)) == rows(quality_flag_episodes(want).select(*cols))
+
     # A restart over the same log and checkpoint adds nothing.
     again = run(spark, data_root, split_log, os.path.join(tmp_dir, "job"))
     assert rows(again.read_points()) == rows(want)

@@ -81,3 +81,20 @@ def test_context_stream_loads_each_message_once(spark, tmp_dir):
     before = store.current_run()
     run()  # restart from the checkpoint: nothing new
     assert store.current_run() == before
+
+
+def test_device_and_generator_delete_rules(spark, tmp_dir):
+    data = os.path.join(tmp_dir, "data")
+    write_log(spark, data, [DOC])
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+    jobs.load_bootstrap(spark, data, store, os.path.join(tmp_dir, "q"))
+    # A made-up anomaly on device D1 of home H1.
+    anomaly = spark.createDataFrame([(1, "H1", "D1", dt.datetime(2024, 1, 1), "power_spike", "x", 3, False)],
+                                    store.table("anomalies").schema)
+    store.commit({"anomalies": anomaly})
+    jobs.delete_devices(store, spark.createDataFrame([("D1",)], "device_id string"))
+    assert [r.device_id for r in store.table("anomalies").collect()] == [None]
+    assert "D1" not in {r.device_id for r in store.table("device").collect()}
+    jobs.delete_generators(store, spark.createDataFrame([("G1",)], "generator_id string"))
+    assert store.table("generator_shade").count() == 0
+    assert {r.generator_id for r in store.table("generator").collect()} == {"G3"}

@@ -174,3 +174,17 @@ def merge_device_history(existing: DataFrame, new_versions: DataFrame) -> DataFr
                           .otherwise(F.col("valid_to")))
               .withColumn("is_current", F.col("valid_to").isNull()).drop("_to"))
     return closed.unionByName(tail.select(*closed.columns))
+
+
+def delete_devices(store: ContextStore, device_ids: DataFrame) -> str | None:
+    """Delete devices; their anomalies stay with the device set to null (one commit)."""
+    st = store.tables()
+    out = Q.delete_devices(device_ids, st["device"], st["anomalies"])
+    return store.commit(out, mode="replace")
+
+
+def delete_generators(store: ContextStore, generator_ids: DataFrame) -> str | None:
+    """Delete generators and, by cascade, their shades (one commit)."""
+    st = store.tables()
+    out = Q.delete_generators(generator_ids, st["generator"], st["generator_shade"])
+    return store.commit(out, mode="replace")

@@ -67,3 +67,29 @@ def test_stream_equals_batch(spark, data_root, split_log, tmp_dir):
     again = run(spark, data_root, split_log, os.path.join(tmp_dir, "job"))
     assert rows(again.read_points()) == rows(want)
     assert again.read_anomalies().count() == anomalies.count()
+
+
+def test_watermark_ignores_readings_from_the_future(spark, tmp_dir):
+    import datetime as dt
+    from tests.helpers import log_rows, reading
+    from vatio.schemas import LOG_SCHEMA
+    from vatio.streaming.telemetry_job import watermarked_hourly_energy
+    src = os.path.join(tmp_dir, "log")
+    t0 = dt.datetime(2024, 1, 1)
+    ms = lambda t: int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    # Made-up readings: a bogus one claiming a time a year ahead arrives first.
+    first = [reading({"tm": ms(t0 + dt.timedelta(days=365))}), reading({"tm": ms(t0)})]
+    later = [reading({"tm": ms(t0 + dt.timedelta(minutes=30)), "id_disp": "D2"}),
+             reading({"tm": ms(t0 + dt.timedelta(hours=3)), "id_disp": "D3"})]
+    spark.createDataFrame(log_rows(first, start_time=t0), LOG_SCHEMA).write.parquet(os.path.join(src, "a"))
+    spark.createDataFrame(log_rows(later, start_offset=2, start_time=t0 + dt.timedelta(hours=3)),
+                          LOG_SCHEMA).write.parquet(os.path.join(src, "b"))
+    stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = os.path.join(tmp_dir, "out")
+    q = (watermarked_hourly_energy(stream).writeStream.format("parquet").outputMode("append")
+         .option("path", out).option("checkpointLocation", os.path.join(tmp_dir, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = {r.hour: r.n_points for r in spark.read.parquet(out).collect()}
+    assert rows.get(t0) == 2  # the 00:30 reading arrived late but within the allowance

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,24 +37,34 @@ def build_session(app_name: str = "vatio", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, as a path or URI.
 
-    Jobs cut long lineages and stage intermediate tables here, never in a
-    machine-local temporary folder.  When the session names none, a folder
-    under the session's warehouse directory (shared storage on a cluster) is
-    set as the checkpoint directory.
+    Jobs cut long lineages and stage intermediate tables here.  On a cluster
+    the setting is required, because every executor must see the folder.  A
+    local session without it uses a folder under its warehouse.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = warehouse.rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set(CHECKPOINT_KEY, path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), "vatio", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/vatio/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back with the same schema.
+
+    Later steps then neither repeat the work nor depend on shuffle files of a
+    lost executor.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -137,6 +137,16 @@ def _grams(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "set_key long, grams array<long>")
 
 
+def _shared_grams(grams: DataFrame) -> DataFrame:
+    """(set_key, size, shared) of each set: its n-grams, and how many of them some other set has too."""
+    own = (grams.select("set_key", F.explode("grams").alias("gram")).groupBy("gram")
+           .agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
+           .groupBy("set_key").agg(F.count("*").alias("own")))
+    size = F.size("grams").cast("long")
+    return (grams.select("set_key", size.alias("size")).join(own, "set_key", "left")
+            .select("set_key", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
+
+
 def _similar(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by their n-grams."""
     of = lambda side: grams.select(F.col("set_key").alias(side), F.col("grams").alias(f"{side}_grams"))
@@ -169,19 +179,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     chosen = sets.join(met, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     grams = staged(_grams(docs.join(chosen, "doc_id", "left_semi"), words).dropDuplicates(["set_key"]), "ngram-grams")
 
-    links, component, block, done = None, met.withColumn("component", F.col("set_key")), 1, 0
+    met = staged(_shared_grams(grams).where(F.col("shared") * 100 >= F.col("size") * percent), "ngram-shared")
+    links, component, block, done = None, met.select("set_key", F.col("set_key").alias("component")), 1, 0
+    members = members.join(met, "set_key")
+    # At most so many n-grams are in both sets of a pair; most pairs of distant copies fall by this bound.
+    both = F.least("shared", "a_shared")
+    possible = both * (100 + percent) >= percent * (F.col("size") + F.col("a_size"))
     while True:
         # Compare a growing block of each signature's members with the rest, but never two in one group.
+        # Sets with the fewest n-grams of their own come first: they are in the middle of their group.
         known = members.join(component, "set_key")
         spread = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        ranked = known.join(spread.where("low <> high").select("signature"), "signature").withColumn(
-            "place", F.row_number().over(Window.partitionBy("signature").orderBy("set_key")))
-        ranked = staged(ranked, "ngram-open")
-        hubs = ranked.where((F.col("place") > done) & (F.col("place") <= done + block)).select(
-            "signature", F.col("set_key").alias("a"), F.col("component").alias("a_component"), F.col("place").alias("a_place"))
-        pairs = (ranked.where(F.col("place") > done).join(hubs, "signature")
-                 .where((F.col("component") != F.col("a_component")) & ((F.col("place") > F.col("a_place"))))
-                 .select("a", F.col("set_key").alias("b")).distinct())
+        central = Window.partitionBy("signature").orderBy(F.col("size") - F.col("shared"), "set_key")
+        ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
+                        .withColumn("place", F.row_number().over(central)).where(F.col("place") > done), "ngram-open")
+        hubs = ranked.where(F.col("place") <= done + block).select(
+            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared")])
+        pairs = (ranked.join(hubs, (ranked["signature"] == hubs["signature"]) & (F.col("component") != F.col("a_component"))
+                             & (F.col("place") > F.col("a_place")) & possible)
+                 .select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct())
         found = staged(_similar(pairs, grams, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).withColumnRenamed("id", "set_key")

@@ -100,6 +100,7 @@ def with_next_document(docs: DataFrame, partitions: int) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("place"))
     finite = docs.where(F.col("doc_id").isNotNull())
     cuts = sorted(set(finite.approxQuantile("place", [i / partitions for i in range(1, partitions)], 0.2 / partitions)))
+    cuts = cuts or [0.0]  # no document has an id
     parted = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="part").transform(docs)
     parted = parted.withColumn("part", (len(cuts) - F.col("part")).cast("int"))
     heads = {r.part: r.head for r in parted.groupBy("part").agg(F.max("place").alias("head")).collect()}  # one row a part

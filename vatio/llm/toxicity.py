@@ -140,9 +140,9 @@ def fit_weights(x: np.ndarray, y: np.ndarray, steps: int = 800, penalty: float =
     """Logistic weights, never below 0, of log counts, and the bias."""
     w, bias = np.zeros(x.shape[1]), -1.0
     z = np.log1p(x)
-    for _ in range(steps):
+    for _ in range(steps if len(y) else 0):
         p = 1 / (1 + np.exp(-np.clip(z @ w + bias, -30, 30)))
-        error = (p - y) / max(len(y), 1)
+        error = (p - y) / len(y)
         w, bias = np.maximum(0, w - 2 * (z.T @ error / max(z.var(0).max(), 0.05) + penalty * w)), bias - 2 * error.sum()
     return w, bias
 

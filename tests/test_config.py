@@ -1,9 +1,12 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.helpers import log_df, reading
 from vatio.operators import config as C
+from vatio.operators.ids import assign_ids
 from vatio.operators.merge import device_config_history, incremental_load
-from vatio.functions.labels import python_label
+from vatio.functions.labels import printed
 
 # A made-up configuration document exercising first-claim, truthiness and label rules.
 DOC = {"info": True, "hogares": [
@@ -31,9 +34,9 @@ def tables(spark, values):
 
 def test_bootstrap_tables(spark):
     t = tables(spark, [reading(), {"info": "true", "hogares": []}, DOC, {"info": True, "hogares": []}])
-    assert t["tariffs"] == [(1, "flat_rate", 0.18, "Fixed price all day"),
-                            (2, "off_peak", 0.12, "Cheaper tariff for low-demand hours"),
-                            (3, "peak", 0.25, "Higher tariff for peak-demand hours")]
+    assert t["tariffs"] == [(1, "flat_rate", 0.18, "Same price at every hour"),
+                            (2, "off_peak", 0.12, "Night and weekend hours"),
+                            (3, "peak", 0.25, "Weekday evening hours")]
     assert t["home"] == [("H1", 1), ("H2", 2), ("H3", 1), ("H4", 2), ("H5", 3)]
     assert t["device"] == [("D1", "H1", "horno", 2000.0), ("D2", "H1", "nevera", 150.0),
                            ("D3", "H2", "tv", 90.0), ("D4", "H1", "luz", 10.0)]
@@ -80,10 +83,25 @@ def test_audit_problems(spark):
     assert [i for i, r in rows.items() if r.first_valid] == [0]
 
 
-def test_shade_labels_follow_python_text():
-    assert python_label('{"h":2.5,"az":140}') == '{"h": 2.5, "az": 140}'
-    assert python_label('{"id":"","tipo":"arbol"}') == "arbol"
-    assert [python_label(x) for x in ["true", "null", "3", "2.5", '"muro"']] == ["True", "None", "3", "2.5", "muro"]
+def test_shade_labels_follow_python_text(spark):
+    # Made-up shades of one home.
+    shades = """[{"id": "s1"}, {"id": "", "tipo": "arbol"}, {"id": 4.0}, {"h": 3.0, "az": 140}, 3.0, 100.0, 2.5, 3, true, null, "muro"]"""
+    doc = ('\n {"info": true, "hogares": [{"hogar": "H1", "generador": {"presente": true, "id": "G1", "pot_max": 1}, "sombras": %s}]}' % shades)
+    got = [r[3] for r in tables(spark, [doc])["generator_shade"]]
+    assert got == ["s1", "arbol", "4.0", '{"h": 3.0, "az": 140}', "3.0", "100.0", "2.5", "3", "True", "None", "muro"]
+    assert printed("not json") == "not json" and printed(None) is None
+
+
+def test_elements_without_a_home_have_no_second_generator(spark):
+    gen = lambda i: {"generador": {"presente": True, "id": i, "pot_max": 1}}
+    audit = C.audit_messages(log_df(spark, [{"info": True, "hogares": [gen("G1"), gen("G2")]}])).first()
+    assert "second_generator" not in str(audit)
+
+
+def test_generated_ids_are_distinct(spark):
+    rows = spark.range(200_000).selectExpr("id % 1000 AS k", "sha2(string(id), 256) AS payload", "id")
+    got = assign_ids(rows.repartition(7), "n", ["k", "id"], 10).agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (200_000, 11, 200_010)
 
 
 def test_incremental_load_skips_conflicts(spark, tmp_dir):

@@ -1,10 +1,12 @@
 """The streaming telemetry job against the batch backfill over the same log."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import log_df, reading
 from vatio.operators import anomalies as N
 from vatio.operators.analytics import hourly_home_energy
 from vatio.plans.common import points as batch_points, store
@@ -93,3 +95,15 @@ def test_watermark_ignores_readings_from_the_future(spark, tmp_dir):
     q.awaitTermination()
     rows = {r.hour: r.n_points for r in spark.read.parquet(out).collect()}
     assert rows.get(t0) == 2  # the 00:30 reading arrived late but within the allowance
+
+
+def test_quiet_batches_and_cancelled_flags(spark, tmp_dir):
+    # Made-up readings: a flagged one, then only stray messages, then a normal reading, then the correction of the first.
+    device = spark.createDataFrame([("D1", "H1", "horno", 2000.0)], "device_id string, home_id string, device_type string, max_power double")
+    job = TelemetryJob(spark, os.path.join(tmp_dir, "quiet"), device=device)
+    low, fine = {"V": 200}, {"V": 231}
+    batches = [[reading(low)], ["ping", {"info": True, "hogares": []}], [reading({"tm": 1700000000000 + 3 * 86_400_000, **fine})], [reading(fine)]]
+    for i, batch in enumerate(batches):
+        job.process(log_df(spark, batch, start_offset=10 * i, start_time=dt.datetime(2024, 1, 1 + i)), i)
+        assert job.read_anomalies().count() == job.read_alerts().count() == (1 if i < 3 else 0)
+    assert job.read_episodes().isEmpty() and job.read_points().count() == 2 and job.read_hourly().count() == 2

@@ -19,7 +19,6 @@ from vatio.functions.rounding import round_cents
 DEFAULT_AS_OF = dt.date(2024, 3, 31)
 N_PERIODS = 6
 PERIOD_DAYS = 30
-MAX_BROADCAST_TARIFFS = 100_000
 
 
 def billing_periods(home: DataFrame, as_of: dt.date = DEFAULT_AS_OF, n: int = N_PERIODS,
@@ -152,16 +151,13 @@ BILL_COLUMNS = ["bill_id", "home_id", "tariff_id", "billing_period_start", "bill
 def tariff_what_if(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The newest bill of each priced home re-priced under every stored tariff.
 
-    The tariff table is a fixed, small list; its size is checked before it is
-    broadcast to pair it with every bill.
+    Every pair of a bill and a tariff is a row of the result; Spark picks how
+    to send the tariffs by their size.
     """
-    n = tariffs.count()
-    if n > MAX_BROADCAST_TARIFFS:
-        raise ValueError(f"{n} tariffs is too many to price every bill against")
     newest = bills.where(F.col("period_offset") == 0)
     t = tariffs.select(F.col("tariff_id").alias("t_id"), F.col("tariff_name").alias("t_name"),
                        F.col("price_per_kwh").alias("t_price"))
-    paired = newest.crossJoin(F.broadcast(t))
+    paired = newest.crossJoin(t)
     cost = round_cents(F.col("grid_import_kwh") * F.col("t_price"))
     return paired.select(
         "home_id", F.col("t_id").alias("tariff_id"), F.col("t_name").alias("tariff_name"), "grid_import_kwh",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vatio.functions.labels import shade_label_udf
+from vatio.functions.labels import shade_label
 from vatio.functions.truthy import json_type, member, present_null, py_truthy
 from vatio.operators.ids import assign_ids
 from vatio.operators.telemetry import config_candidate, decode_payload
@@ -24,9 +24,9 @@ MSG_ORDER = ["timestamp", "partition", "offset"]
 
 # Tariffs a fresh store is seeded with: (id, name, price per kWh, description).
 SEED_TARIFFS = [
-    (1, "flat_rate", 0.18, "Fixed price all day"),
-    (2, "off_peak", 0.12, "Cheaper tariff for low-demand hours"),
-    (3, "peak", 0.25, "Higher tariff for peak-demand hours"),
+    (1, "flat_rate", 0.18, "Same price at every hour"),
+    (2, "off_peak", 0.12, "Night and weekend hours"),
+    (3, "peak", 0.25, "Weekday evening hours"),
 ]
 # Homes take these tariffs in turn by their 0-based position in the document.
 TARIFF_CYCLE = ["flat_rate", "off_peak", "peak"]
@@ -44,7 +44,7 @@ def config_candidates(log: DataFrame) -> DataFrame:
 def _valid(doc: Column) -> Column:
     # A parsed document whose text opens with "{" is an object; this avoids
     # computing the schema of a large document.
-    is_object = doc.isNotNull() & F.ltrim(F.col("text")).startswith("{")
+    is_object = doc.isNotNull() & F.col("text").rlike(r"^[ \t\r\n]*\{")
     info = member(doc, "info")
     info_true = F.coalesce((json_type(info) == "boolean") & F.try_variant_get(info, "$", "boolean"), F.lit(False))
     has_hogares = member(doc, "hogares").isNotNull()
@@ -110,12 +110,10 @@ def shade_items(elements: DataFrame) -> DataFrame:
     items = (elements.where("gen_present")
              .select(*MSG_KEY, "timestamp", *extra, "pos", "hogar", "generator_id", "sombras_text",
                      F.posexplode(arr).alias("spos", "s")))
-    raw = F.when(json_type(F.col("s")) == "object",
-                 F.coalesce(F.element_at(F.col("sombras_text"), F.col("spos") + 1), F.to_json(F.col("s"))))
-    raw = raw.otherwise(F.to_json(F.col("s")))
+    text = F.element_at(F.col("sombras_text"), F.col("spos") + 1)
     return items.select(*MSG_KEY, "timestamp", *extra, "pos", "spos", "hogar", "generator_id",
                         (F.col("spos") + 1).cast("int").alias("shade_index"),
-                        shade_label_udf(raw).alias("shade_label"))
+                        shade_label(F.col("s"), text).alias("shade_label"))
 
 
 def _first_per(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -133,7 +131,7 @@ def battery_claims(elements: DataFrame) -> DataFrame:
 
 def _second_claims(claims: DataFrame, id_col: str, code: str) -> DataFrame:
     """Messages where one home wins two different ids of one kind (first claim per id wins)."""
-    winners = _first_per(claims, MSG_KEY + [id_col], ["pos"])
+    winners = _first_per(claims.where(F.col("hogar").isNotNull()), MSG_KEY + [id_col], ["pos"])
     per_home = winners.groupBy(*MSG_KEY, "hogar").agg(F.count("*").alias("n"))
     return per_home.where("n > 1").select(*MSG_KEY).distinct().withColumn("code", F.lit(code))
 

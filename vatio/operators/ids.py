@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vatio.session import staged
+
 
 def assign_ids(df: DataFrame, id_col: str, order: list[str], start: Column | int | DataFrame = 0,
                num_partitions: int | None = None) -> DataFrame:
@@ -25,6 +27,8 @@ def assign_ids(df: DataFrame, id_col: str, order: list[str], start: Column | int
     ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Range bounds come from a sample and differ when computed again, so the numbered rows are stored once.
+    ranged = staged(ranged, "numbered")
     ranged = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
     before = counts.select(

@@ -48,12 +48,12 @@ def _conflicting_ranks(claims: DataFrame, id_col: str) -> DataFrame:
     return flagged.where((F.col("msg_rank") > 0) & (F.col("_before") >= 1)).select("msg_rank")
 
 
-def decide_skips(elements: DataFrame, store, max_rounds: int = 10_000) -> list[int]:
+def decide_skips(elements: DataFrame, store) -> list[int]:
     """Ranks of messages skipped for a second generator or battery, in rounds."""
     gen = _claims(elements, store.generator, "generator_id", "generator").checkpoint()
     bat = _claims(elements, store.battery, "battery_id", "battery").checkpoint()
     skipped: list[int] = []
-    for _ in range(max_rounds):
+    while True:
         keep_g = gen.where(~F.col("msg_rank").isin(skipped)) if skipped else gen
         keep_b = bat.where(~F.col("msg_rank").isin(skipped)) if skipped else bat
         conflicts = (_conflicting_ranks(keep_g, "generator_id")
@@ -77,7 +77,7 @@ def incremental_load(spark, log: DataFrame, store) -> dict[str, DataFrame]:
     homes = C.homes_of(applied, order)
     homes = homes.join(store.home.select("home_id"), "home_id", "left_anti")
     tariffs = (store.tariffs.groupBy("tariff_name").agg(F.min("tariff_id").alias("tariff_id")))
-    home = (homes.join(F.broadcast(tariffs), "tariff_name", "left")
+    home = (homes.join(tariffs, "tariff_name", "left")
             .select("home_id", "tariff_id", F.col("partition").alias("source_partition"),
                     F.col("offset").alias("source_offset")))
 

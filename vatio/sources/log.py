@@ -12,15 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vatio.schemas import LOG_SCHEMA
+from vatio.sources.paths import file_status, table_path
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 
-def _log_path(data_dir: str, name: str = "energy_log") -> str:
-    path = os.path.join(data_dir, f"{name}.parquet")
-    return path if os.path.exists(path) else os.path.join(data_dir, name)
-
-
 def spread_if_undersplit(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer splits than the cluster runs tasks at once.
 
@@ -38,17 +34,17 @@ def spread_if_undersplit(df: DataFrame) -> DataFrame:
 
 def read_message_log(spark: SparkSession, data_dir: str, name: str = "energy_log") -> DataFrame:
     """Bounded scan of a log stored as Parquet with the Kafka source's columns."""
-    return spread_if_undersplit(spark.read.schema(LOG_SCHEMA).parquet(_log_path(data_dir, name)))
+    return spread_if_undersplit(spark.read.schema(LOG_SCHEMA).parquet(table_path(spark, data_dir, name)))
 
 
 def read_log_stream(spark: SparkSession, data_dir: str, name: str = "energy_log",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The same log as a file stream, read from the earliest file onwards."""
-    path = _log_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if file_status(spark, path).isFile():
         # A single file: watch its folder, limited to that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vatio.schemas import STORE_SCHEMAS
+from vatio.sources.paths import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``<data_dir>/<name>.parquet`` (or a folder of that name)."""
-    path = os.path.join(data_dir, f"{name}.parquet")
-    if not os.path.exists(path):
-        path = os.path.join(data_dir, name)
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 @dataclass

@@ -36,11 +36,28 @@ def exists(path: str, spark: SparkSession | None = None) -> bool:
     return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(p))
 
 
+def with_markers(rows: DataFrame, part_col: str, touched: list) -> DataFrame:
+    """``rows`` and, for each touched partition, a row that is null but for the partition.
+
+    Dynamic overwrite leaves a partition without new rows as it was; the
+    marker makes it replace one whose rows are all gone.  ``live`` drops them.
+    """
+    kind = dict(rows.dtypes)[part_col]
+    marks = rows.sparkSession.createDataFrame([(v,) for v in touched], f"{part_col} {kind}")
+    return rows.unionByName(marks.select(*[F.col(c) if c == part_col else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                           for c in rows.columns]))
+
+
+def live(table: DataFrame, part_col: str) -> DataFrame:
+    """The table's rows without the markers of emptied partitions."""
+    return table.dropna("all", subset=[c for c in table.columns if c != part_col])
+
+
 def read_partitions(spark: SparkSession, path: str, part_col: str, values: list, schema) -> DataFrame:
     """Rows of the given partitions (partition pruning on ``part_col``), or an empty frame."""
     if not values or not exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col(part_col).isin(values))
+    return live(spark.read.schema(schema).parquet(path).where(F.col(part_col).isin(values)), part_col)
 
 
 def stage_and_swap(spark: SparkSession, rows: DataFrame, table: str, part_col: str, stage_root: str,
@@ -49,7 +66,7 @@ def stage_and_swap(spark: SparkSession, rows: DataFrame, table: str, part_col: s
     stage = os.path.join(stage_root, f"batch={batch_id}")
     if not path_exists(spark, os.path.join(stage, "_SUCCESS")):
         rows.repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table))
 

@@ -22,6 +22,8 @@ from vatio.operators.graph import connected_components
 from vatio.session import staged
 
 MAX_SET = 2**40
+#: Earlier signatures that a set carries with each of its signatures, so that a pair is compared at one of them.
+CARRIED = 12
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -181,7 +183,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     met = staged(_shared_grams(grams).where(F.col("shared") * 100 >= F.col("size") * percent), "ngram-shared")
     links, component, block, done = None, met.select("set_key", F.col("set_key").alias("component")), 1, 0
-    members = members.join(met, "set_key")
+    # Two sets mostly share many signatures.  Their pair waits for the least of those: it is passed over wherever
+    # both carry a common earlier one, which can't happen at the least.
+    earlier = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-CARRIED, -1)
+    members = staged(members.join(met, "set_key").withColumn("earlier", F.collect_list("signature").over(earlier)), "ngram-members")
     # At most so many n-grams are in both sets of a pair; most pairs of distant copies fall by this bound.
     both = F.least("shared", "a_shared")
     possible = both * (100 + percent) >= percent * (F.col("size") + F.col("a_size"))
@@ -194,9 +199,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
                         .withColumn("place", F.row_number().over(central)).where(F.col("place") > done), "ngram-open")
         hubs = ranked.where(F.col("place") <= done + block).select(
-            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared")])
+            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared", "earlier")])
         pairs = (ranked.join(hubs, (ranked["signature"] == hubs["signature"]) & (F.col("component") != F.col("a_component"))
-                             & (F.col("place") > F.col("a_place")) & possible)
+                             & (F.col("place") > F.col("a_place")) & possible & ~F.arrays_overlap("earlier", "a_earlier"))
                  .select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct())
         found = staged(_similar(pairs, grams, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)

@@ -44,6 +44,27 @@ def test_commit_refuses_violations(spark, tmp_dir):
     assert store.current_run() == before
 
 
+def test_commit_counts_all_violations(spark, tmp_dir):
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+    store.provision()
+    homes = spark.range(50).selectExpr("concat('H', id) AS home_id", "99 AS tariff_id")
+    with pytest.raises(ConstraintViolation) as error:
+        store.commit({"home": homes})
+    assert error.value.total == 50
+
+
+def test_append_to_a_store_that_holds_bad_rows(spark, tmp_dir):
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+    rows = lambda *r: spark.createDataFrame(list(r), "home_id string, tariff_id int")
+    store.provision()
+    store._commit_all(store.tables() | {"home": rows(("H1", 99), ("H2", None))})
+    store.commit({"battery": spark.createDataFrame([("B1", "H1", 5.0)], "battery_id string, home_id string, capacity double")})
+    assert {r.home_id for r in store.table("home").collect()} == {"H1", "H2"} and store.table("battery").count() == 1
+    with pytest.raises(ConstraintViolation) as error:
+        store.commit({"home": rows(("H4", 99))})
+    assert error.value.total == 1
+
+
 def test_history_merge_closes_open_version(spark):
     t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
     schema = ("device_id string, version int, home_id string, device_type string, max_power double, "

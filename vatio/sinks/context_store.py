@@ -9,7 +9,8 @@ runs are kept (nothing is deleted), which also gives an audit trail.
 
 Constraints the files cannot enforce (required columns, primary and unique
 keys, foreign keys, ranges) are checked before a commit with the store's
-quality rules; a commit with violations is refused.
+quality rules; a commit that adds violations is refused.  Those that the
+stored rows already have stay as they are and don't stand in its way.
 """
 
 from __future__ import annotations
@@ -24,12 +25,17 @@ from vatio.operators import quality as Q
 from vatio.schemas import STORE_SCHEMAS
 
 TABLES = list(STORE_SCHEMAS)
+#: Violations of each check that an error shows; it always counts all.
+EXAMPLES = 20
 
 
 class ConstraintViolation(Exception):
-    def __init__(self, violations: list):
-        super().__init__(f"{len(violations)} constraint violation(s), first: {violations[:3]}")
-        self.violations = violations
+    """``total`` violations, of which ``examples`` holds a few of each check."""
+
+    def __init__(self, total: int, examples: list):
+        super().__init__(f"{total} constraint violation(s), first: {examples[:3]}")
+        self.total = total
+        self.examples = examples
 
 
 class ContextStore:
@@ -109,14 +115,22 @@ class ContextStore:
         ctx.rename(src, dst, opts)
         return run
 
-    def violations(self, tables: dict[str, DataFrame]) -> list:
-        """Required-column, key and reference violations of a full set of tables (scalars only collected)."""
-        named = {f"ctx_{k}": v for k, v in tables.items()}
-        found = []
-        for df in (Q.missing_required(named), Q.duplicate_keys(named), Q.orphan_references(named),
-                   Q.range_violations(named["ctx_anomalies"], named["ctx_energy_bills"])):
-            found += [tuple(r) for r in df.limit(20).collect()]
-        return found
+    def check(self, new: dict[str, DataFrame], stored: dict[str, DataFrame]) -> None:
+        """Raise ``ConstraintViolation`` if ``new`` breaks a rule where ``stored`` doesn't yet."""
+        def broken(tables: dict[str, DataFrame]) -> list[DataFrame]:
+            named = {f"ctx_{k}": v for k, v in tables.items()}
+            return [Q.missing_required(named), Q.duplicate_keys(named), Q.orphan_references(named),
+                    Q.range_violations(named["ctx_anomalies"], named["ctx_energy_bills"])]
+
+        total, examples = 0, []
+        for now, before in zip(broken(new), broken(stored)):
+            added = now.exceptAll(before)
+            n = added.count()
+            if n:
+                total += n
+                examples += [tuple(r) for r in added.limit(EXAMPLES).collect()]
+        if total:
+            raise ConstraintViolation(total, examples)
 
     def last_source(self) -> str | None:
         """The source marker recorded by the current run's commit (e.g. the last applied batch)."""
@@ -144,8 +158,6 @@ class ContextStore:
             changed = True
         if not changed:
             return None
-        problems = self.violations(new)
-        if problems:
-            raise ConstraintViolation(problems)
+        self.check(new, current)
         # The new run is written to its own folder, so reading the current run meanwhile is safe.
         return self._commit_all(new, source)

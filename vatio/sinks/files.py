@@ -10,9 +10,10 @@ def write_point_table(points: DataFrame, path: str) -> None:
     """Write points partitioned by UTC date, replacing only the dates present in ``points``.
 
     Dynamic partition overwrite leaves every other date of the table as it
-    is, so a repair backfill of a few days rewrites only those days.
+    is, so a repair backfill of a few days rewrites only those days.  Spark
+    sizes the writing tasks by their data: a large day is split among many.
     """
-    (points.withColumn("date", F.to_date("time")).repartition("date")
+    (points.withColumn("date", F.to_date("time")).hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
 
 

@@ -208,3 +208,13 @@ def test_grammar_tells_aimed_negated_and_reported_matches():
     assert kind(t.TARGET, t.OTHER, t.INSULT) == [(1, 0, 0)] and kind(t.INSULT, t.OTHER, t.TARGET) == [(1, 0, 0)]
     assert kind(t.NEGATION, t.INSULT) == [(0, 1, 0)] and kind(t.REPORT, *[t.OTHER] * 5, t.THREAT) == [(0, 0, 1)]
     assert kind(t.TARGET, *[t.OTHER] * 4, t.INSULT) == [(0, 0, 0)]
+
+
+def test_parity_bits_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(5)
+    for size, changed in [(1, 1), (3, 0), (90, 20), (2000, 700)]:
+        a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[changed:], rng.integers(0, 2**64, changed, dtype=np.uint64)]))
+        bits = sum(int(x).bit_count() for x in (ngram_join.parities(a) ^ ngram_join.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+        assert (bits == 0) == (changed == 0)

@@ -24,6 +24,8 @@ from vatio.session import staged
 MAX_SET = 2**40
 #: Earlier signatures that a set carries with each of its signatures, so that a pair is compared at one of them.
 CARRIED = 12
+#: Longs of a set's parity bits; see ``parities``.
+PARITY_LONGS = 8
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -78,6 +80,16 @@ def _set_key(grams: np.ndarray) -> int:
     return int(T.mix(T.mix(grams).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """For each of 512 ranges of the hash domain, whether it holds an odd number of the set's n-grams.
+
+    Where the bits of two sets differ, so does at least one n-gram: the sets
+    differ in no fewer n-grams than bits.
+    """
+    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, set_key) of each document; the key is null for an empty set."""
     def sets(batches):
@@ -115,38 +127,38 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _grams(docs: DataFrame, words: int) -> DataFrame:
-    """(set_key, grams) of each document that has words."""
+    """(set_key, grams, parity) of each document that has words."""
     def rows(batches):
         for b in batches:
-            keys, found, size = [], [], 0
+            keys, found, parity, size = [], [], [], 0
             for _, g in shingle_sets(b.column("text"), words):
                 if len(g):
                     keys.append(_set_key(g))
                     found.append(T.signed(g))
+                    parity.append(parities(g))
                     size += len(g)
                 if size > 1_000_000:
-                    yield _lists(keys, found)
-                    keys, found, size = [], [], 0
+                    yield _lists(keys, found, parity)
+                    keys, found, parity, size = [], [], [], 0
             if keys:
-                yield _lists(keys, found)
+                yield _lists(keys, found, parity)
 
-    def _lists(keys, found):
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))],
-            ["set_key", "grams"])
+    def _lists(keys, found, parity):
+        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), pa.array(np.concatenate(part)))
+                 for part in (found, parity)]
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *lists], ["set_key", "grams", "parity"])
 
-    return docs.select("text").mapInArrow(rows, "set_key long, grams array<long>")
+    return docs.select("text").mapInArrow(rows, "set_key long, grams array<long>, parity array<long>")
 
 
 def _shared_grams(grams: DataFrame) -> DataFrame:
-    """(set_key, size, shared) of each set: its n-grams, and how many of them some other set has too."""
+    """(set_key, parity, size, shared) of each set: its n-grams, and how many of them some other set has too."""
     own = (grams.select("set_key", F.explode("grams").alias("gram")).groupBy("gram")
            .agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
            .groupBy("set_key").agg(F.count("*").alias("own")))
     size = F.size("grams").cast("long")
-    return (grams.select("set_key", size.alias("size")).join(own, "set_key", "left")
-            .select("set_key", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
+    return (grams.select("set_key", "parity", size.alias("size")).join(own, "set_key", "left")
+            .select("set_key", "parity", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
 
 
 def _similar(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
@@ -189,7 +201,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = staged(members.join(met, "set_key").withColumn("earlier", F.collect_list("signature").over(earlier)), "ngram-members")
     # At most so many n-grams are in both sets of a pair; most pairs of distant copies fall by this bound.
     both = F.least("shared", "a_shared")
-    possible = both * (100 + percent) >= percent * (F.col("size") + F.col("a_size"))
+    sizes = F.col("size") + F.col("a_size")
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("a_parity")[i])) for i in range(PARITY_LONGS))
+    possible = (both * (100 + percent) >= percent * sizes) & (differing * (100 + percent) <= (100 - percent) * sizes)
     while True:
         # Compare a growing block of each signature's members with the rest, but never two in one group.
         # Sets with the fewest n-grams of their own come first: they are in the middle of their group.
@@ -199,7 +213,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
                         .withColumn("place", F.row_number().over(central)).where(F.col("place") > done), "ngram-open")
         hubs = ranked.where(F.col("place") <= done + block).select(
-            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared", "earlier")])
+            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared", "parity", "earlier")])
         pairs = (ranked.join(hubs, (ranked["signature"] == hubs["signature"]) & (F.col("component") != F.col("a_component"))
                              & (F.col("place") > F.col("a_place")) & possible & ~F.arrays_overlap("earlier", "a_earlier"))
                  .select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct())

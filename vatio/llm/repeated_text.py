@@ -112,7 +112,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, gram: int = GRAM
     spans = (covered.join(open_.select("gram"), "gram", "left_semi")
              .select("at.row", F.struct("at.start", "at.more", (F.col("n") == 1).alias("alone")).alias("span"))
              .groupBy("row").agg(F.collect_list("span").alias("spans")))  # no more than the text has
-    strings = _string_rows(keyed.dropDuplicates(["row"]).join(spans, "row").select("row", "text", "spans"), length)
+    # Equal rows have no span alone, so they may both be read.  With doc_id, both joins share one shuffle of the texts.
+    strings = _string_rows(keyed.join(spans, "row").select("doc_id", "row", "text", "spans"), length)
     again = (strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1 and alone")
              .select("row", "start", (F.col("start") + length).alias("end")))
     removed = (whole.unionByName(again).groupBy("row")

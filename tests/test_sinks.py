@@ -119,3 +119,16 @@ def test_device_and_generator_delete_rules(spark, tmp_dir):
     jobs.delete_generators(store, spark.createDataFrame([("G1",)], "generator_id string"))
     assert store.table("generator_shade").count() == 0
     assert {r.generator_id for r in store.table("generator").collect()} == {"G3"}
+
+
+def test_tariff_delete_keeps_used_tariffs(spark, tmp_dir):
+    data = os.path.join(tmp_dir, "data")
+    write_log(spark, data, [DOC])
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+    jobs.load_bootstrap(spark, data, store, os.path.join(tmp_dir, "q"))
+    used = {r.tariff_id for r in store.table("home").collect()}
+    before = {r.tariff_id for r in store.table("tariffs").collect()}
+    ids = spark.createDataFrame([(i,) for i in [*before, 99]], "tariff_id int")
+    outcomes = {r.tariff_id: r.outcome for r in jobs.delete_tariffs(store, ids).collect()}
+    assert outcomes == {i: "blocked" if i in used else "deleted" for i in before} | {99: "absent"}
+    assert {r.tariff_id for r in store.table("tariffs").collect()} == used & before

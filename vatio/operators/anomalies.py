@@ -45,7 +45,12 @@ def anomalies_from_points(points: DataFrame, device: DataFrame,
 
 def load_reports(reports: DataFrame, home: DataFrame, device: DataFrame,
                  stored_anomalies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted anomaly rows with new ids, rejected reports with their reason)."""
+    """(accepted anomaly rows with new ids, rejected reports with their reason).
+
+    Reports without a ``resolved`` column are open; a null in it stays null.
+    """
+    if "resolved" not in reports.columns:
+        reports = reports.withColumn("resolved", F.lit(False))
     homes = home.select("home_id").distinct().withColumn("_home", F.lit(True))
     owned = device.select("device_id", "home_id").distinct().withColumn("_owned", F.lit(True))
     r = reports.join(homes, "home_id", "left").join(owned, ["home_id", "device_id"], "left")

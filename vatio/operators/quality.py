@@ -173,3 +173,51 @@ def delete_generators(generator_ids: DataFrame, generator: DataFrame, shades: Da
     ids = generator_ids.select("generator_id").distinct()
     return {"generator": generator.join(ids, "generator_id", "left_anti"),
             "generator_shade": shades.join(ids, "generator_id", "left_anti")}
+
+
+def delete_tariffs(tariffs: DataFrame, home: DataFrame, bills: DataFrame,
+                   tariff_ids: DataFrame | None = None) -> DataFrame:
+    """Outcome of deleting each tariff of ``tariff_ids(tariff_id)``; homes and bills that use one block it.
+
+    By default every stored tariff is tried, which removes the unused ones.
+    """
+    ids = (tariffs if tariff_ids is None else tariff_ids).select("tariff_id").dropna().distinct()
+
+    def uses(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("tariff_id").agg(F.count("*").alias(name))
+
+    stored = tariffs.groupBy("tariff_id").agg(F.min("tariff_name").alias("tariff_name"), F.lit(True).alias("_stored"))
+    used = (F.coalesce("n_homes", F.lit(0)) + F.coalesce("n_bills", F.lit(0))) > 0
+    outcome = F.when(F.col("_stored").isNull(), "absent").when(used, "blocked").otherwise("deleted")
+    return (ids.join(stored, "tariff_id", "left").join(uses(home, "n_homes"), "tariff_id", "left")
+            .join(uses(bills, "n_bills"), "tariff_id", "left")
+            .select("tariff_id", "tariff_name", outcome.alias("outcome"), F.coalesce("n_homes", F.lit(0)).alias("n_homes"),
+                    F.coalesce("n_bills", F.lit(0)).alias("n_bills")))
+
+
+def equipment_of_unbilled_homes(equipment: DataFrame, key: str, bills: DataFrame) -> DataFrame:
+    """Distinct ``key`` values of devices or generators whose home has no bill."""
+    return equipment.join(bills.select("home_id").distinct(), "home_id", "left_anti").select(key).dropna().distinct()
+
+
+def equipment_deletes(device_ids: DataFrame, generator_ids: DataFrame, device: DataFrame, generator: DataFrame,
+                      shades: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """What deleting the devices and generators removes or clears, one row for each kind and id.
+
+    Nothing blocks these deletes.  Anomalies of a device stay without it;
+    shades of a generator go with it.
+    """
+    def outcome(kind: str, ids: DataFrame, key: str, rows: DataFrame, dependants: DataFrame) -> DataFrame:
+        count = lambda df, name: df.groupBy(key).agg(F.count("*").alias(name))
+        removed = F.coalesce("n_rows", F.lit(0))
+        touched = F.when(removed > 0, F.coalesce("n_dependants", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+        none = F.lit(0).cast("bigint")
+        return (ids.select(key).dropna().distinct().join(count(rows, "n_rows"), key, "left")
+                .join(count(dependants, "n_dependants"), key, "left")
+                .select(F.lit(kind).alias("kind"), F.col(key).alias("id"),
+                        F.when(removed > 0, "deleted").otherwise("absent").alias("outcome"), removed.alias("rows_removed"),
+                        (touched if kind == "device" else none).alias("anomalies_cleared"),
+                        (touched if kind == "generator" else none).alias("shades_removed")))
+
+    return (outcome("device", device_ids, "device_id", device, anomalies)
+            .unionByName(outcome("generator", generator_ids, "generator_id", generator, shades)))

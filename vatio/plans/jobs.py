@@ -188,3 +188,12 @@ def delete_generators(store: ContextStore, generator_ids: DataFrame) -> str | No
     st = store.tables()
     out = Q.delete_generators(generator_ids, st["generator"], st["generator_shade"])
     return store.commit(out, mode="replace")
+
+
+def delete_tariffs(store: ContextStore, tariff_ids: DataFrame | None = None) -> DataFrame:
+    """Delete the tariffs that no home or bill uses, and return the outcome for each."""
+    st = store.tables()
+    outcomes = Q.delete_tariffs(st["tariffs"], st["home"], st["energy_bills"], tariff_ids)
+    gone = outcomes.where("outcome = 'deleted'").select("tariff_id")
+    store.commit({"tariffs": st["tariffs"].join(gone, "tariff_id", "left_anti")}, mode="replace")
+    return outcomes

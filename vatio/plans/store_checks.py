@@ -43,6 +43,20 @@ def delete_homes_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
                           st.energy_bills)
 
 
+def tariff_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to delete every stored tariff; those that homes or bills use are blocked."""
+    st = store(spark, data_dir)
+    return Q.delete_tariffs(st.tariffs, st.home, st.energy_bills)
+
+
+def device_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the devices and generators of homes that were never billed."""
+    st = store(spark, data_dir)
+    return Q.equipment_deletes(Q.equipment_of_unbilled_homes(st.device, "device_id", st.energy_bills),
+                               Q.equipment_of_unbilled_homes(st.generator, "generator_id", st.energy_bills),
+                               st.device, st.generator, st.generator_shade, st.anomalies)
+
+
 # Reference SQL over the stored tables (views named as the tables), used by the tests.
 STORE_RANGE_VIOLATIONS_SQL = """
 SELECT 'ctx_anomalies' AS table_name, anomaly_id AS row_key, 'severity_range' AS rule,
@@ -133,3 +147,27 @@ STORE_ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
         ("ctx_anomalies", "anomaly_id", "device_id", "ctx_device", "device_id"),
         ("ctx_energy_bills", "bill_id", "tariff_id", "ctx_tariffs", "tariff_id"),
     ])
+
+TARIFF_DELETE_RESTRICT_SQL = """
+SELECT tariff_id, tariff_name, CASE WHEN n_homes + n_bills > 0 THEN 'blocked' ELSE 'deleted' END AS outcome, n_homes, n_bills
+FROM (
+  SELECT tariff_id, min(tariff_name) AS tariff_name,
+    (SELECT count(*) FROM ctx_home h WHERE h.tariff_id = t.tariff_id) AS n_homes,
+    (SELECT count(*) FROM ctx_energy_bills b WHERE b.tariff_id = t.tariff_id) AS n_bills
+  FROM ctx_tariffs t WHERE tariff_id IS NOT NULL GROUP BY tariff_id
+)
+"""
+
+DEVICE_DELETE_CASCADE_SQL = """
+SELECT 'device' AS kind, device_id AS id, 'deleted' AS outcome,
+  (SELECT count(*) FROM ctx_device x WHERE x.device_id = d.device_id) AS rows_removed,
+  (SELECT count(*) FROM ctx_anomalies x WHERE x.device_id = d.device_id) AS anomalies_cleared, 0 AS shades_removed
+FROM (SELECT DISTINCT device_id FROM ctx_device c WHERE device_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM ctx_energy_bills b WHERE b.home_id = c.home_id)) d
+UNION ALL
+SELECT 'generator', generator_id, 'deleted',
+  (SELECT count(*) FROM ctx_generator x WHERE x.generator_id = g.generator_id), 0,
+  (SELECT count(*) FROM ctx_generator_shade x WHERE x.generator_id = g.generator_id)
+FROM (SELECT DISTINCT generator_id FROM ctx_generator c WHERE generator_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM ctx_energy_bills b WHERE b.home_id = c.home_id)) g
+"""

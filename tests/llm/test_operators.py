@@ -152,6 +152,24 @@ def test_line_chunks_go_once_and_texts_stay_whole(docs, none, rows):
     assert line_dedup.remove_repeated_chunks(none).count() == 0
 
 
+def test_repeated_lines_go_whole_however_they_are_cut(spark):
+    rng = random.Random(5)
+    # Made-up lines; few different ones, so that short passages repeat at all places.
+    texts = ["\n".join(f"line {rng.randint(0, 40)}" for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    texts += ["x\nx\nx", "x\nx\nx\nx", "new\n\nline 1\n", "\n\nnew\n \nline 1", "other\n\nnew", "\nother"]
+    first, want = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        full, gone = [k for k, x in enumerate(lines) if x.strip()], set()
+        for a, (p, q) in enumerate(zip(full, full[1:])):
+            j, b = first.setdefault((lines[p], lines[q]), (i, a))
+            if j < i or b + 2 <= a:
+                gone |= set(range(p, full[a + 2] if a + 2 < len(full) else len(lines)))
+        want.append((i, "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, line_dedup.remove_repeated_chunks(docs).collect())) == want
+
+
 def test_packing_is_gapless_and_keeps_every_id(docs, none, rows):
     path, encode = tokenizer("byte_bpe_50k.json")
     packed = packing.pack(staged(packing.token_pieces(docs, path, end_id=0), "pieces")).collect()

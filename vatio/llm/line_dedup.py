@@ -1,8 +1,8 @@
-"""Remove multi-line chunks that repeat across the corpus.
+"""Remove multi-line text that repeats across the corpus.
 
-A rolling hash over line hashes decides where chunks end, so the same lines
-are cut alike wherever they stand in a document.  Chunks whose hash repeats
-are then compared by their bytes, and only the first copy stays.
+Every two neighbouring lines are compared with all others of the corpus, so a
+repeated passage is found whole, wherever it starts and ends.  Pairs whose
+hash repeats are then compared by their bytes, and only the first copy stays.
 """
 
 from __future__ import annotations
@@ -12,45 +12,58 @@ from pyspark.sql import functions as F
 
 from vatio.session import staged
 
-#: One in so many pairs of neighbouring lines ends a chunk.
-MEAN_LINES = 3
+WHITE = " \t\n\x0b\f\r"
 
 
-def chunks_of(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """Array of (lines, text) chunks that together are the whole text; a chunk ends where two line hashes say so."""
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolled = F.zip_with(F.slice(hashes, 1, F.size(hashes) - 1), F.slice(hashes, 2, F.size(hashes) - 1),
-                            lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(mean_lines)) == 0)
-        inner = F.filter(F.transform(rolled, lambda end, i: F.when(end, i + 2)), lambda i: i.isNotNull())
-        ends = F.array_union(inner, F.array(F.size(lines)))
-        return F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends, lambda start, end: F.struct(
-            (end - start).alias("lines"), F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("text")))
+def chunks_of(text: Column) -> Column:
+    """Array of (lines, text) chunks that together are the whole text: each line with the blank lines after it.
+
+    Only the first chunk can be blank, if the text starts with blank lines.
+    """
+    return F.transform(F.split(text, r"\n(?=[^\S\n]*\S)", -1), lambda chunk: F.struct(
+        (F.regexp_count(chunk, F.lit("\n")) + 1).alias("lines"), chunk.alias("text")))
+
+
+def pairs_of(text: Column) -> Column:
+    """Each chunk and the next as one string, without white space at the lines' ends; null if the first is blank."""
+    def pairs(bare: Column) -> Column:
+        return F.zip_with(F.slice(bare, 1, F.size(bare) - 1), F.slice(bare, 2, F.size(bare) - 1),
+                          lambda a, b: F.when(a != "", F.concat(a, F.lit("\n"), b)))
 
     # A lambda's argument is computed once, so the text is split once.
-    return F.transform(F.array(F.split(text, "\n", -1)), cut)[0]
+    bare = F.transform(chunks_of(text), lambda chunk: F.rtrim(chunk["text"], F.lit(WHITE)))
+    return F.transform(F.array(bare), pairs)[0]
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """The documents without chunks of two or more lines that stand earlier in the corpus.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """The documents without runs of two or more lines that stand earlier in the corpus.
 
-    "Earlier" is a smaller doc_id, or further up in the same document.  All
-    columns stay; ``text`` loses the repeated chunks, ``removed_lines`` counts
-    their lines.  A document that only has such chunks keeps an empty text.
-    Null and empty texts stay as they are.  Rows equal in doc_id and text
-    count as one document and get equal results.  An empty table gives no
-    rows.
+    "Earlier" is a smaller doc_id, or further up in the same document without
+    overlap.  Blank lines and white space at a line's end don't count in the
+    comparison; blank lines go with the line before them.  The first copy of
+    every line stays.  All columns stay; ``text`` loses the repeated lines and
+    ``removed_lines`` counts them.  A document that only has such lines keeps
+    an empty text.  Null and empty texts stay as they are.  Rows equal in
+    doc_id and text count as one document and get equal results.  An empty
+    table gives no rows.
     """
     keyed = docs.drop("removed_lines").withColumn("_row", F.xxhash64("doc_id", "text"))
-    chunk = (keyed.where(F.col("text").contains("\n"))
-             .select("doc_id", "_row", F.posexplode(chunks_of(F.col("text"), mean_lines)).alias("at", "chunk"))
-             .where("chunk.lines >= 2")
-             .select("doc_id", "_row", "at", "chunk.lines", "chunk.text", F.xxhash64("chunk.text").alias("hash")))
     place = F.struct("doc_id", "_row", "at")
-    again = chunk.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("hash")
-    copies = staged(chunk.join(again, "hash", "left_semi"), "line-chunks")
-    first = copies.groupBy("text").agg(F.min(place).alias("first"))
-    gone = (copies.join(first, "text").where(place != F.col("first"))
+    hashes = staged(keyed.where(F.col("text").contains("\n"))
+                    .select("doc_id", "_row", F.posexplode(pairs_of(F.col("text"))).alias("at", "pair"))
+                    .where("pair is not null").select("doc_id", "_row", "at", F.xxhash64("pair").alias("hash")), "line-pairs")
+    again = hashes.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("hash")
+    found = hashes.join(again, "hash", "left_semi").groupBy("_row").agg(F.collect_set("at").alias("_found"))
+
+    def at_found(pairs: Column) -> Column:
+        return F.transform("_found", lambda at: F.struct(at.alias("at"), pairs[at].alias("pair")))
+
+    # Both uses of the copies need doc_id, so that the texts are shuffled once for them and the last join.
+    copies = (keyed.join(found, "_row")
+              .select("doc_id", "_row", F.inline(F.transform(F.array(pairs_of(F.col("text"))), at_found)[0])))
+    first = copies.groupBy("pair").agg(F.min(place).alias("first"))
+    gone = (copies.join(first, "pair").where("(doc_id, _row) <> (first.doc_id, first._row) or at >= first.at + 2")
+            .select("_row", F.explode(F.array(F.col("at"), F.col("at") + 1)).alias("at"))
             .groupBy("_row").agg(F.collect_set("at").alias("_gone")))
 
     def rest(chunks: Column) -> Column:
@@ -60,12 +73,12 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> Dat
                         lines(F.col("_gone")).alias("removed"))
 
     joined = keyed.join(gone, "_row", "left").withColumn(
-        "_rest", F.when(F.col("_gone").isNotNull(), F.transform(F.array(chunks_of(F.col("text"), mean_lines)), rest)[0]))
+        "_rest", F.when(F.col("_gone").isNotNull(), F.transform(F.array(chunks_of(F.col("text"))), rest)[0]))
     return joined.select(*[F.coalesce("_rest.text", "text").alias("text") if c == "text" else F.col(c) for c in keyed.columns if c != "_row"],
                          F.coalesce("_rest.removed", F.lit(0)).alias("removed_lines"))
 
 
 def documents_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without repeated multi-line chunks, and how many lines went."""
+    """Every document's text without repeated multi-line text, and how many lines went."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeated_chunks(docs)

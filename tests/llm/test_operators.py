@@ -76,6 +76,12 @@ def test_mix_meets_every_target(docs, none, rows):
     assert mixing.mix_sources(none).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(10, 20), (100, 200, 300)])
+def test_sources_that_fill_at_the_same_level_are_taken_once(spark, sizes):
+    table = spark.createDataFrame(list(zip("abc", sizes)), "source string, size long")
+    assert sorted((r.source, r.target) for r in mixing.source_targets(table).collect()) == list(zip("abc", sizes))
+
+
 def test_ngram_groups_match_all_pairs(docs, none, rows):
     def grams(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

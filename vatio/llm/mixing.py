@@ -37,7 +37,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
            .withColumn("open_weight", F.sum("weight").over(filled.rowsBetween(0, Window.unboundedFollowing)))
            .withColumn("level", F.col("budget_left") / F.col("open_weight")))
     # The first source in this order that the level doesn't fill sets the level for itself and all after it.
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everyone)["level"]
+    # From there on levels only fall, so it is the greatest.
+    level = F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everyone)
     return per.select("source", "source_size",
                       F.least(F.col("cap").cast("double"), F.coalesce(level, F.lit(0.0)) * F.col("weight")).alias("target"))
 

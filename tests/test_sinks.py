@@ -65,20 +65,6 @@ def test_append_to_a_store_that_holds_bad_rows(spark, tmp_dir):
     assert error.value.total == 1
 
 
-def test_history_merge_closes_open_version(spark):
-    t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
-    schema = ("device_id string, version int, home_id string, device_type string, max_power double, "
-              "valid_from timestamp, valid_to timestamp, is_current boolean")
-    existing = spark.createDataFrame([("D1", 1, "H1", "x", 1.0, t[0], None, True),
-                                      ("D2", 1, "H1", "y", 5.0, t[0], None, True)], schema)
-    new = spark.createDataFrame([("D1", 1, "H1", "x", 2.0, t[1], None, True),
-                                 ("D2", 1, "H1", "y", 5.0, t[1], t[2], False),
-                                 ("D2", 2, "H2", "y", 5.0, t[2], None, True)], schema)
-    out = sorted(tuple(r) for r in jobs.merge_device_history(existing, new).collect())
-    assert out == [("D1", 1, "H1", "x", 1.0, t[0], t[1], False), ("D1", 2, "H1", "x", 2.0, t[1], None, True),
-                   ("D2", 1, "H1", "y", 5.0, t[0], t[2], False), ("D2", 2, "H2", "y", 5.0, t[2], None, True)]
-
-
 def test_context_stream_loads_each_message_once(spark, tmp_dir):
     from vatio.streaming.context_job import ContextJob
     from vatio.schemas import LOG_SCHEMA

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatio.operators.ids import assign_ids
+from vatio.operators.ids import assign_ids, group_medians
 
-# The anomaly types a record may carry; reports with other types are still accepted.
-ANOMALY_TYPES = ["power_spike", "low_generation", "battery_drain", "device_failure", "voltage_drop"]
 DEFAULT_SEVERITY = {"power_spike": 3, "voltage_drop": 3}
 
 
@@ -43,6 +41,21 @@ def anomalies_from_points(points: DataFrame, device: DataFrame,
                     F.lit(False).alias("resolved")))
 
 
+def low_generation_anomalies(capacity_factors: DataFrame, stored_anomalies: DataFrame, fraction: float = 0.5, severity: int = 3) -> DataFrame:
+    """Generators that yield less than ``fraction`` of the median capacity factor of all generators that day.
+
+    Generators aren't devices, so ``device_id`` is null.
+    """
+    medians = group_medians(capacity_factors, "day", "capacity_factor").withColumnRenamed("median", "fleet_median")
+    low = capacity_factors.join(medians, "day").where(F.col("capacity_factor") < F.lit(fraction) * F.col("fleet_median"))
+    kind, level = F.lit("low_generation"), F.lit(severity)
+    rows = low.select("home_id", "generator_id", F.lit(None).cast("string").alias("device_id"), F.col("day").cast("timestamp").alias("timestamp"),
+                      kind.alias("anomaly_type"), describe(kind, level).alias("description"), level.alias("severity"),
+                      F.lit(False).alias("resolved"), "capacity_factor", "fleet_median")
+    start = stored_anomalies.agg(F.max("anomaly_id").alias("start"))
+    return assign_ids(rows, "anomaly_id", ["timestamp", "generator_id", "home_id"], start).select("anomaly_id", *rows.columns)
+
+
 def load_reports(reports: DataFrame, home: DataFrame, device: DataFrame,
                  stored_anomalies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted anomaly rows with new ids, rejected reports with their reason).

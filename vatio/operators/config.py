@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vatio.functions.labels import shade_label
 from vatio.functions.truthy import json_type, member, present_null, py_truthy
 from vatio.operators.ids import assign_ids
+from vatio.operators.lazy import LazyTables
 from vatio.operators.telemetry import config_candidate, decode_payload
 from vatio.session import checkpoint_root
 
@@ -271,22 +272,27 @@ def shades_of(elements: DataFrame, order: list[str]) -> DataFrame:
     return _first_per(items, ["generator_id", "shade_index"], order + ["spos"])
 
 
-def bootstrap_tables(spark, log: DataFrame, msgs: ConfigMessages | None = None) -> dict[str, DataFrame]:
+def bootstrap_tables(spark, log: DataFrame, msgs: ConfigMessages | None = None) -> LazyTables:
     """The six tables the context job loads from the first valid message into a fresh store."""
     msgs = msgs or ConfigMessages(log)
     elements = msgs.elements_of("first_valid AND loadable")
-    # Tariffs are written only by a successful load.
-    loaded = msgs.keys("first_valid AND loadable").select(F.lit(1).alias("_one")).limit(1)
-    tariffs = seed_tariffs(spark).withColumn("_one", F.lit(1)).join(loaded, "_one", "left_semi").drop("_one")
     order = ["pos"]
-    homes = homes_of(elements, order)
-    home = (homes.join(F.broadcast(tariffs.select("tariff_id", "tariff_name")), "tariff_name")
-            .select("home_id", "tariff_id"))
-    device = devices_of(load_items(elements), ["pos", "lpos"]).select("device_id", "home_id", "device_type",
-                                                                       "max_power")
-    generator = generators_of(elements, order).select("generator_id", "home_id", "max_power")
-    battery = batteries_of(elements, order).select("battery_id", "home_id", "capacity")
-    shade = assign_ids(shades_of(elements, order), "shade_id", ["pos", "spos"], 0).select(
-        "shade_id", "generator_id", "shade_index", "shade_label")
-    return {"tariffs": tariffs, "home": home, "device": device, "generator": generator,
-            "battery": battery, "generator_shade": shade}
+
+    def tariffs() -> DataFrame:
+        # Tariffs are written only by a successful load.
+        loaded = msgs.keys("first_valid AND loadable").select(F.lit(1).alias("_one")).limit(1)
+        return seed_tariffs(spark).withColumn("_one", F.lit(1)).join(loaded, "_one", "left_semi").drop("_one")
+
+    def home() -> DataFrame:
+        names = seed_tariffs(spark).select("tariff_id", "tariff_name")  # a fixed list
+        return homes_of(elements, order).join(F.broadcast(names), "tariff_name").select("home_id", "tariff_id")
+
+    return LazyTables({
+        "tariffs": tariffs,
+        "home": home,
+        "device": lambda: devices_of(load_items(elements), ["pos", "lpos"]).select("device_id", "home_id", "device_type", "max_power"),
+        "generator": lambda: generators_of(elements, order).select("generator_id", "home_id", "max_power"),
+        "battery": lambda: batteries_of(elements, order).select("battery_id", "home_id", "capacity"),
+        "generator_shade": lambda: assign_ids(shades_of(elements, order), "shade_id", ["pos", "spos"], 0).select(
+            "shade_id", "generator_id", "shade_index", "shade_label"),
+    })

@@ -47,3 +47,14 @@ def assign_ids(df: DataFrame, id_col: str, order: list[str], start: Column | int
     out = out.withColumn(id_col, (base + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + 1)
                          .cast("bigint"))
     return out.drop("_pid", "_mid", "_local", "_before", "_start")
+
+
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, median): the exact median of ``value``, the mean of the two middle ones for an even number.
+
+    All rows are numbered in order over many tasks, so no task holds a group.
+    """
+    numbered = assign_ids(df.where(F.col(value).isNotNull()).select(group, value), "n", [group, value])
+    ends = numbered.groupBy(group).agg(F.min("n").alias("first"), F.max("n").alias("last"))
+    middle = F.col("n").between(F.expr("(first + last) div 2"), F.expr("(first + last + 1) div 2"))
+    return numbered.join(ends, group).where(middle).groupBy(group).agg(F.avg(value).alias("median"))

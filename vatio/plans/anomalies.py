@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vatio.operators import anomalies as N
+from vatio.operators.analytics import generator_capacity_factor
 from vatio.plans.common import points, store
+from vatio.session import staged
 from vatio.sources import read_table
 
 
@@ -22,6 +24,13 @@ def anomaly_reports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted
 
 
+def low_generation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generators far below the others' median yield of the day, as anomaly records."""
+    st = store(spark, data_dir)
+    factors = staged(generator_capacity_factor(points(spark, data_dir), st.generator), "capacity-factors")
+    return N.low_generation_anomalies(factors, st.anomalies)
+
+
 def open_anomalies_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.open_anomalies_by_home(store(spark, data_dir).anomalies)
 

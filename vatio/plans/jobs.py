@@ -17,8 +17,11 @@ from vatio.operators import billing as B
 from vatio.operators import config as C
 from vatio.operators import points as P
 from vatio.operators import quality as Q
+from vatio.operators.analytics import generator_capacity_factor
 from vatio.operators.log_audit import unparseable_messages
+from vatio.operators.store_import import judged_rows, outcomes
 from vatio.operators.telemetry import readings_with_log
+from vatio.session import staged
 from vatio.sinks import files
 from vatio.sinks.context_store import ContextStore
 from vatio.sources import read_message_log, read_table
@@ -137,43 +140,25 @@ def quarantine_unparseable(spark: SparkSession, data_dir: str, quarantine: str)
     files.write_quarantine(unparseable_messages(read_message_log(spark, data_dir)), quarantine, uuid.uuid4().hex)
 
 
-def merge_device_history(existing: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Merge newly computed versions into a stored history, closing the open versions.
+def import_store(tables: dict[str, DataFrame], store: ContextStore, quarantine: str) -> DataFrame:
+    """Load ``ctx_`` tables that may break the declared rules into a store; returns the outcome of every row.
 
-    ``new_versions`` are versions computed over messages after the stored
-    history (numbered from 1).  A new first version equal to the stored open
-    version continues it; otherwise the open version is closed at the new
-    version's ``valid_from`` and numbering continues.
+    Rows that keep the rules become the new content of all eight tables in one
+    commit.  The others are kept whole, with their outcome, in a quarantine
+    table for each table.
     """
-    cur = existing.where("is_current").select("device_id", F.col("version").alias("_v"),
-                                              F.struct("home_id", "device_type", "max_power").alias("_d"))
-    first = new_versions.where("version = 1").select("device_id", F.col("valid_from").alias("_from"),
-                                                     F.struct("home_id", "device_type", "max_power").alias("_nd"))
-    link = cur.join(first, "device_id", "full_outer").withColumn("_same", F.col("_d").eqNullSafe(F.col("_nd")))
-    closed = (existing.join(link.select("device_id", "_v", "_from", "_same"), "device_id", "left")
-              .withColumn("valid_to", F.when(F.col("is_current") & F.col("_from").isNotNull() & ~F.col("_same"),
-                                             F.col("_from")).otherwise(F.col("valid_to")))
-              .withColumn("is_current", F.col("valid_to").isNull())
-              .drop("_v", "_from", "_same"))
-    offset = link.select("device_id", F.coalesce(F.col("_v"), F.lit(0)).alias("_off"),
-                         F.coalesce(F.col("_same"), F.lit(False)).alias("_same"))
-    tail = (new_versions.join(offset, "device_id", "left")
-            .withColumn("_off", F.coalesce("_off", F.lit(0)))
-            .where(~(F.coalesce(F.col("_same"), F.lit(False)) & (F.col("version") == 1)))
-            .withColumn("version", (F.col("version") + F.col("_off")
-                                    - F.when(F.coalesce(F.col("_same"), F.lit(False)), 1).otherwise(0)).cast("int"))
-            .drop("_off", "_same"))
-    if "_same" in closed.columns:
-        closed = closed.drop("_same")
-    same_open = (link.where("_same").select("device_id"))
-    # When the first new version continues the open one, the open one takes the new version's end.
-    cont = (new_versions.where("version = 1").join(same_open, "device_id", "left_semi")
-            .select("device_id", F.col("valid_to").alias("_to")))
-    closed = (closed.join(cont, "device_id", "left")
-              .withColumn("valid_to", F.when(F.col("is_current") & F.col("_to").isNotNull(), F.col("_to"))
-                          .otherwise(F.col("valid_to")))
-              .withColumn("is_current", F.col("valid_to").isNull()).drop("_to"))
-    return closed.unionByName(tail.select(*closed.columns))
+    judged = judged_rows(tables)
+    for name, rows in judged.items():
+        files.write_quarantine(rows.where("outcome <> 'loaded'"), f"{quarantine}/{name}", uuid.uuid4().hex)
+    store.commit({name.removeprefix("ctx_"): rows.where("outcome = 'loaded'").drop("outcome") for name, rows in judged.items()}, mode="replace")
+    return outcomes(judged)
+
+
+def append_low_generation(spark: SparkSession, data_dir: str, store: ContextStore) -> str | None:
+    """Append low-generation anomalies to the store's anomaly table."""
+    from vatio.plans.common import points
+    factors = staged(generator_capacity_factor(points(spark, data_dir), store.table("generator")), "capacity-factors")
+    return store.commit({"anomalies": N.low_generation_anomalies(factors, store.table("anomalies"))})
 
 
 def delete_devices(store: ContextStore, device_ids: DataFrame) -> str | None:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vatio.operators import quality as Q
 from vatio.plans.common import store
+from vatio.plans.jobs import import_store
+from vatio.session import scratch_dir
+from vatio.sinks.context_store import ContextStore
 
 TABLES = ["tariffs", "home", "device", "generator", "battery", "generator_shade", "anomalies", "energy_bills"]
 
@@ -36,6 +39,12 @@ def store_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.range_violations(st.anomalies, st.energy_bills)
 
 
+def context_store_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables imported into a fresh store that keeps the declared rules: the outcome of every row."""
+    root = scratch_dir(spark, "imported-store")
+    return import_store(_tables(spark, data_dir), ContextStore(spark, root), f"{root}/quarantine")
+
+
 def delete_homes_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete homes with a missing or unknown tariff, under the declared delete rules."""
     st = store(spark, data_dir)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -158,22 +159,49 @@ def test_line_chunks_go_once_and_texts_stay_whole(docs, none, rows):
     assert line_dedup.remove_repeated_chunks(none).count() == 0
 
 
-def test_repeated_lines_go_whole_however_they_are_cut(spark):
+def plain_chunks(text):
+    """[(text, text without blank lines)] by the same rule: a cut after each line whose hash is less than its neighbours'."""
+    lines = re.split(r"\n(?=[^\S\n]*\S)", text)
+    bare = [line.rstrip(line_dedup.WHITE) for line in lines]
+    h = [int(np.uint64(xxhash.xxh64_intdigest(line.encode(), 42)).astype(np.int64)) for line in bare]
+    ends = [i for i in range(2, len(lines) - 1) if h[i - 1] < h[i - 2] and h[i - 1] <= h[i]] + [len(lines)]
+    return [("\n".join(lines[i:j]), "\n".join(bare[i:j]), j - i) for i, j in zip([0, *ends], ends)]
+
+
+def test_repeated_chunks_go_and_their_first_copy_stays(spark):
     rng = random.Random(5)
     # Made-up lines; few different ones, so that short passages repeat at all places.
-    texts = ["\n".join(f"line {rng.randint(0, 40)}" for _ in range(rng.randint(1, 9))) for _ in range(60)]
-    texts += ["x\nx\nx", "x\nx\nx\nx", "new\n\nline 1\n", "\n\nnew\n \nline 1", "other\n\nnew", "\nother"]
-    first, want = {}, []
+    some = [f"line number {i} of a made-up text" for i in range(12)]
+    texts = ["\n".join(rng.choice(some) + rng.choice(["", "", " ", "\n"]) for _ in range(rng.randint(1, 25))) for _ in range(150)]
+    texts += [texts[3] * 2, "\n\n" + texts[5], texts[5] + "\n \n"]
+    seen, want, removed = set(), [], []
     for i, text in enumerate(texts):
-        lines = text.split("\n")
-        full, gone = [k for k, x in enumerate(lines) if x.strip()], set()
-        for a, (p, q) in enumerate(zip(full, full[1:])):
-            j, b = first.setdefault((lines[p], lines[q]), (i, a))
-            if j < i or b + 2 <= a:
-                gone |= set(range(p, full[a + 2] if a + 2 < len(full) else len(lines)))
-        want.append((i, "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)))
+        kept, gone = [], 0
+        for chunk, bare, size in plain_chunks(text):
+            if bare in seen:
+                gone += chunk.count("\n") + 1
+                removed.append(bare)
+            else:
+                kept.append(chunk)
+                if size > 1 and len(bare) >= line_dedup.MIN_CHARS:
+                    seen.add(bare)
+        want.append((i, "\n".join(kept), gone))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    assert sorted(map(tuple, line_dedup.remove_repeated_chunks(docs).collect())) == want
+    got = sorted(map(tuple, line_dedup.remove_repeated_chunks(docs).collect()))
+    assert got == want and len(removed) > 100
+    left = ["\n".join(line.rstrip(line_dedup.WHITE) for line in text.split("\n") if line.strip()) for _, text, _ in got]
+    assert all(any(passage.strip("\n") in text for text in left) for passage in set(removed))
+
+
+def test_line_dedup_loses_no_text(spark):
+    # Made-up passages that overlap, and made-up code files that end alike.
+    a, b, c = (f"{name} is a line that is long enough to count on its own" for name in ("alpha", "bravo", "charlie"))
+    code = ["def {0}() {{\n  if (x) {{\n    call({0});\n  }}\n}}".format(name) for name in ("first", "second", "third")]
+    texts = [f"{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}", *code, f"{a}\n{b}"]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, _gone int, _rest int")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(docs).collect()}
+    assert [got[i].text for i in range(6)] == texts[:6] and got[6].text == "" and got[6].removed_lines == 2
+    assert (got[0]["_gone"], got[0]["_rest"]) == (1, 2)
 
 
 def test_packing_is_gapless_and_keeps_every_id(docs, none, rows):

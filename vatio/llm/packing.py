@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vatio.llm import text as T
 from vatio.llm.ranks import running_totals
-from vatio.llm.tokens import encoder, shared_tokenizer, tokenizer_path, with_end
+from vatio.llm.tokens import SLICE_BYTES, encoder, shared_tokenizer, tokenizer_path, with_end
 from vatio.session import staged
 
 WINDOW = 1024
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WIN
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in T.text_slices(batch.column("text")):
+            for row, data, offsets in T.text_slices(batch.column("text"), SLICE_BYTES):
                 ids, at = with_end(*encoder(vocabulary).encode(data, offsets), end_id)
                 size = np.diff(at)
                 count = -(-size // window)

@@ -16,8 +16,12 @@ from tokenizers import Tokenizer
 
 from vatio.llm import text as T
 
-MAX_CACHED = 3_000_000
-SLOT_BITS = 22
+#: Common words are learned again soon after the cache starts anew, and rare ones seldom return.
+MAX_CACHED = 500_000
+BATCH = 2048
+#: Texts are encoded in smaller slices than elsewhere, as each byte takes some dozens while its text is cut up.
+SLICE_BYTES = 500_000
+SLOT_BITS = 21
 _LOADED: dict[tuple, TextEncoder] = {}
 
 
@@ -77,7 +81,9 @@ class TextEncoder:
         self.ids, self.used = np.zeros(1 << 18, np.int32), 0
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # An encoding takes far more memory than its ids, so only a few exist at a time.
+        found = [e.ids for at in range(0, len(pieces), BATCH)
+                 for e in self.tokenizer.encode_batch_fast(pieces[at:at + BATCH], add_special_tokens=False)]
         size = np.fromiter(map(len, found), np.int32, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
         grown = lambda x, used, more: x if used + more <= len(x) else np.concatenate([x, np.zeros(len(x) + more, x.dtype)])

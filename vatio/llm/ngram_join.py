@@ -194,37 +194,44 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     grams = staged(_grams(docs.join(chosen, "doc_id", "left_semi"), words).dropDuplicates(["set_key"]), "ngram-grams")
 
     met = staged(_shared_grams(grams).where(F.col("shared") * 100 >= F.col("size") * percent), "ngram-shared")
-    links, component, block, done = None, met.select("set_key", F.col("set_key").alias("component")), 1, 0
-    # Two sets mostly share many signatures.  Their pair waits for the least of those: it is passed over wherever
-    # both carry a common earlier one, which can't happen at the least.
-    earlier = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-CARRIED, -1)
-    members = staged(members.join(met, "set_key").withColumn("earlier", F.collect_list("signature").over(earlier)), "ngram-members")
     # At most so many n-grams are in both sets of a pair; most pairs of distant copies fall by this bound.
     both = F.least("shared", "a_shared")
     sizes = F.col("size") + F.col("a_size")
     differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("a_parity")[i])) for i in range(PARITY_LONGS))
     possible = (both * (100 + percent) >= percent * sizes) & (differing * (100 + percent) <= (100 - percent) * sizes)
+    of_first = lambda rows, columns: rows.select(*[F.col(c).alias(f"a_{c}") for c in columns])
+    # Sets with the fewest n-grams of their own come first: they are in the middle of their group.
+    central = Window.partitionBy("signature").orderBy("own", "set_key")
+    members = members.join(met.select("set_key", (F.col("size") - F.col("shared")).alias("own")), "set_key")
+
+    # First each set is compared with the most central one of each of its signatures.  Most groups are whole after that.
+    pairs = (members.withColumn("a_set_key", F.first("set_key").over(central)).where("a_set_key <> set_key")
+             .select("a_set_key", "set_key").distinct()
+             .join(met, "set_key").join(of_first(met, met.columns), "a_set_key").where(possible))
+    links, done, block = None, 1, 16
     while True:
-        # Compare a growing block of each signature's members with the rest, but never two in one group.
-        # Sets with the fewest n-grams of their own come first: they are in the middle of their group.
-        known = members.join(component, "set_key")
-        spread = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        central = Window.partitionBy("signature").orderBy(F.col("size") - F.col("shared"), "set_key")
-        ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
-                        .withColumn("place", F.row_number().over(central)).where(F.col("place") > done), "ngram-open")
-        hubs = ranked.where(F.col("place") <= done + block).select(
-            "signature", *[F.col(c).alias(f"a_{c}") for c in ("set_key", "component", "place", "size", "shared", "parity", "earlier")])
-        pairs = (ranked.join(hubs, (ranked["signature"] == hubs["signature"]) & (F.col("component") != F.col("a_component"))
-                             & (F.col("place") > F.col("a_place")) & possible & ~F.arrays_overlap("earlier", "a_earlier"))
-                 .select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct())
-        found = staged(_similar(pairs, grams, percent), "ngram-links")
+        found = staged(_similar(pairs.select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")), grams, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).withColumnRenamed("id", "set_key")
         component = staged(met.join(groups, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component")),
                            "ngram-groups")
-        done, block = done + block, block * 16
+        # Then a growing block of each signature's members is compared with the rest, but never two in one group.
+        known = members.join(component, "set_key")
+        spread = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
+                        .withColumn("place", F.row_number().over(central)), "ngram-open")
         if ranked.where(F.col("place") > done).isEmpty():
             break
+        # Two sets mostly share many signatures.  Their pair waits for the least of those: it is passed over wherever
+        # both carry a common earlier one, which can't happen at the least.
+        earlier = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-CARRIED, -1)
+        ranked = (ranked.withColumn("earlier", F.collect_list("signature").over(earlier)).where(F.col("place") > done)
+                  .join(met, "set_key"))
+        hubs = of_first(ranked.where(F.col("place") <= done + block), ranked.columns)
+        pairs = (ranked.join(hubs, (F.col("signature") == F.col("a_signature")) & (F.col("component") != F.col("a_component"))
+                             & (F.col("place") > F.col("a_place")) & possible & ~F.arrays_overlap("earlier", "a_earlier"))
+                 .select("a_set_key", "set_key").distinct())
+        done, block = done + block, block * 16
     rep = sets.join(component, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_key").isNotNull(), F.coalesce("component", "set_key")).alias("component"))
     least = rep.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -204,11 +204,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     central = Window.partitionBy("signature").orderBy("own", "set_key")
     members = members.join(met.select("set_key", (F.col("size") - F.col("shared")).alias("own")), "set_key")
 
-    # First each set is compared with the most central one of each of its signatures.  Most groups are whole after that.
-    pairs = (members.withColumn("a_set_key", F.first("set_key").over(central)).where("a_set_key <> set_key")
-             .select("a_set_key", "set_key").distinct()
+    # First each set is compared with one other: the most central one of all its signatures.  Most groups are whole after that.
+    pairs = (members.withColumn("hub", F.first(F.struct("own", "set_key")).over(central)).groupBy("set_key").agg(F.min("hub").alias("hub"))
+             .select(F.col("hub.set_key").alias("a_set_key"), "set_key").where("a_set_key <> set_key")
              .join(met, "set_key").join(of_first(met, met.columns), "a_set_key").where(possible))
-    links, done, block = None, 1, 16
+    links, done, block = None, 0, 1
     while True:
         found = staged(_similar(pairs.select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")), grams, percent), "ngram-links")
         links = found if links is None else links.unionByName(found)

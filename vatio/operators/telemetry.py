@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vatio.functions.truthy import json_type, member
 from vatio.schemas import READING_SCHEMA
 
 META = ["partition", "offset", "timestamp"]
@@ -33,13 +34,57 @@ def config_candidate(text: Column) -> Column:
     return text.contains('"info"') | text.contains('"hogares"')
 
 
+JSON_WHITE = " \t\r\n"
+#: Members that are text; a number keeps its spelling, other types don't count.
+TEXT_MEMBERS = ["hogar", "tipo_disp", "id_disp"]
+_NOT_TEXT = r'"(hogar|tipo_disp|id_disp)"\s*:\s*[^"\s]'
+
+
+def opens_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(JSON_WHITE)).startswith("{")
+
+
+def one_object(value: Column, text: Column) -> Column:
+    """Whether a text that opens an object is valid UTF-8 and ends with that object.
+
+    The JSON reader stops at the end of the first object.  A flat reading has
+    only one closing brace; texts with more are read again as a list's content.
+    """
+    several = text.rlike(r"\}[\s\S]*\}")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return (F.is_valid_utf8(value) & F.rtrim(text, F.lit(JSON_WHITE)).endswith("}")
+            & F.when(several, F.coalesce(alone, F.lit(False))).otherwise(True))
+
+
+def _member_type(name: str) -> Column:
+    return json_type(member(F.try_parse_json(F.col("text")), name))
+
+
+def is_json_string(name: str) -> Column:
+    """Whether a parsed text member is a JSON string rather than a number."""
+    return F.col(name).isNotNull() & F.when(F.col("text").rlike(_NOT_TEXT), F.coalesce(_member_type(name) == "string", F.lit(False))).otherwise(True)
+
+
+def _text_member(name: str) -> Column:
+    spelled = F.regexp_extract("text", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    kind = _member_type(name)
+    exact = (F.when(kind == "string", F.col(name)).when(kind.isin("boolean", "object", "array", "null"), None)
+             .otherwise(F.when(spelled.try_cast("double") == F.col(name).try_cast("double"), spelled).otherwise(F.col(name))))
+    # Few messages have a member of another type, so the exact type is looked up for those alone.
+    return F.when(F.col("text").rlike(_NOT_TEXT), exact).otherwise(F.col(name))
+
+
 def parse_readings(decoded: DataFrame) -> DataFrame:
-    """Parse ``text`` into the reading members, flattened next to the log columns."""
-    parsed = F.from_json("text", READING_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
+    """Parse ``text`` into the reading members, flattened next to the log columns.
+
+    All members are null where the message isn't exactly one JSON object in UTF-8.
+    """
+    text = F.when(~opens_object(F.col("text")) | one_object(F.col("value"), F.col("text")), F.col("text"))
+    parsed = F.from_json(text, READING_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
     # The parse is a one-row generator: predicates on parsed members stay
     # above it, so each payload is parsed exactly once (a projection would let
     # every pushed-down predicate re-parse the payload).
-    return decoded.select("*", F.inline(F.array(parsed)))
+    return decoded.select("*", F.inline(F.array(parsed))).withColumns({name: _text_member(name) for name in TEXT_MEMBERS})
 
 
 def keep_identified(df: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def one_object(value: Column, text: Column) -> Column:
     only one closing brace; texts with more are read again as a list's content.
     """
     several = text.rlike(r"\}[\s\S]*\}")
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return (F.is_valid_utf8(value) & F.rtrim(text, F.lit(JSON_WHITE)).endswith("}")
             & F.when(several, F.coalesce(alone, F.lit(False))).otherwise(True))
 

@@ -57,7 +57,8 @@ def test_append_to_a_store_that_holds_bad_rows(spark, tmp_dir):
     store = ContextStore(spark, os.path.join(tmp_dir, "store"))
     rows = lambda *r: spark.createDataFrame(list(r), "home_id string, tariff_id int")
     store.provision()
-    store._commit_all(store.tables() | {"home": rows(("H1", 99), ("H2", None))})
+    store._write("planted", "home", rows(("H1", 99), ("H2", None)))
+    store._publish("planted", {"home": ["planted"]})
     store.commit({"battery": spark.createDataFrame([("B1", "H1", 5.0)], "battery_id string, home_id string, capacity double")})
     assert {r.home_id for r in store.table("home").collect()} == {"H1", "H2"} and store.table("battery").count() == 1
     with pytest.raises(ConstraintViolation) as error:
@@ -65,6 +66,19 @@ def test_append_to_a_store_that_holds_bad_rows(spark, tmp_dir):
     assert error.value.total == 1
 
 
+def test_a_commit_writes_only_the_tables_it_changes(spark, tmp_dir):
+    store = ContextStore(spark, os.path.join(tmp_dir, "store"))
+    tariff = lambda i, name: spark.createDataFrame([(i, name, 0.1, None)], "tariff_id int, tariff_name string, price_per_kwh double, description string")
+    first = store.commit({"tariffs": tariff(1, "a")})
+    second = store.commit({"tariffs": tariff(2, "b"), "home": spark.createDataFrame([("H1", 2)], "home_id string, tariff_id int")})
+    assert store._places() == {"tariffs": [first, second], "home": [second]} and store.table("tariffs").count() == 2
+    assert store.commit({"tariffs": tariff(3, "c").limit(0)}) is None and store.current_run() == second
+    # Without tariff 2 the stored home is an orphan, though no home changes.
+    with pytest.raises(ConstraintViolation) as error:
+        store.commit({"tariffs": tariff(1, "a")}, mode="replace")
+    assert error.value.total == 1 and store.current_run() == second
+
+
 def test_context_stream_loads_each_message_once(spark, tmp_dir):
     from vatio.streaming.context_job import ContextJob
     from vatio.schemas import LOG_SCHEMA

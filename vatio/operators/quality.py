@@ -50,15 +50,15 @@ REFERENCES = [
 ]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _union(frames: list[DataFrame]) -> DataFrame | None:
+    return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
 
 
 def missing_required(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored row and required column that is null (one scan per table)."""
+    """One row per stored row and required column that is null (one scan per given table)."""
     out = []
-    for name, cols in REQUIRED.items():
-        df = tables[name]
+    for name, df in tables.items():
+        cols = REQUIRED[name]
         first = df.columns[0]
         nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
         out.append(df.select(F.lit(name).alias("table_name"), F.col(first).cast("string").alias("row_key"),
@@ -67,11 +67,10 @@ def missing_required(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by more than one stored row (null key parts ignored)."""
+    """Key values held by more than one stored row of the given tables (null key parts ignored)."""
     out = []
-    for name, keys in UNIQUE.items():
-        df = tables[name]
-        for key in keys:
+    for name, df in tables.items():
+        for key in UNIQUE[name]:
             cols = list(key) if isinstance(key, tuple) else [key]
             value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
             cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -82,11 +81,17 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent value."""
+def orphan_references(tables: dict[str, DataFrame], children: dict[str, DataFrame] | None = None) -> DataFrame | None:
+    """Child rows whose non-null foreign key matches no parent value.
+
+    With ``children``, only those rows are looked at; None if no key is declared for them.
+    """
+    children = tables if children is None else children
     out = []
     for child, ccol, parent, pcol in REFERENCES:
-        c = tables[child]
+        if child not in children:
+            continue
+        c = children[child]
         first = c.columns[0]
         parents = tables[parent].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         out.append(c.where(F.col(ccol).isNotNull())

@@ -24,7 +24,9 @@ from vatio.operators.telemetry import readings_with_log
 from vatio.session import staged
 from vatio.sinks import files
 from vatio.sinks.context_store import ContextStore
+from vatio.sinks.runs import RunFolders
 from vatio.sources import read_message_log, read_table
+from vatio.streaming.device_failures import device_failures, failure_anomalies, renewed_anomalies
 
 # Keys checked by insert-if-absent, per table.
 INSERT_KEYS = {"tariffs": ["tariff_name"], "home": ["home_id"], "device": ["device_id"],
@@ -161,6 +163,28 @@ def append_low_generation(spark: SparkSession, data_dir: str, store: ContextStor
     return store.commit({"anomalies": N.low_generation_anomalies(factors, store.table("anomalies"))})
 
 
+def renew_device_failures(store: ContextStore, days: DataFrame, record: RunFolders) -> str | None:
+    """Bring the stored device failures up to date with the device days of the telemetry job.
+
+    New failures are added, and those that a late reading has filled are
+    withdrawn; all other anomalies stay as they are.  ``record`` remembers
+    which rows come from here.  Homes that the store doesn't know are left out.
+    """
+    stored = store.table("anomalies")
+    known = store.table("home").select("home_id").distinct()
+    current = failure_anomalies(device_failures(days), store.table("device"), stored).join(known, "home_id", "left_semi")
+    key = ["home_id", "reading_device", "timestamp"]
+    schema = "anomaly_id bigint, home_id string, reading_device string, timestamp timestamp"
+    last = record.newest()
+    earlier = record.read(last, "failures", schema) if last else store.spark.createDataFrame([], schema)
+    # A run that stopped before its commit has recorded rows that the store lacks.
+    earlier = staged(earlier.join(stored.where("anomaly_type = 'device_failure'"), ["anomaly_id", "home_id", "timestamp"], "left_semi"), "earlier-failures")
+    current = staged(current, "device-failures")
+    ids = earlier.select(*key, F.col("anomaly_id").alias("known_id"))
+    record.write({"failures": current.join(ids, key, "left").select(F.coalesce("known_id", "anomaly_id").alias("anomaly_id"), *key)})
+    return store.commit({"anomalies": renewed_anomalies(stored, earlier, current)}, mode="replace")
+
+
 def delete_devices(store: ContextStore, device_ids: DataFrame) -> str | None:
     """Delete devices; their anomalies stay with the device set to null (one commit)."""
     st = store.tables()

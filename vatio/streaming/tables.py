@@ -65,7 +65,9 @@ def stage_and_swap(spark: SparkSession, rows: DataFrame, table: str, part_col: s
     """Replace the partitions present in ``rows`` with ``rows``, via a staged copy."""
     stage = os.path.join(stage_root, f"batch={batch_id}")
     if not path_exists(spark, os.path.join(stage, "_SUCCESS")):
-        rows.repartition(part_col).write.mode("overwrite").partitionBy(part_col).parquet(stage)
+        # Only a static overwrite leaves the completion marker in the folder.
+        (rows.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(part_col).parquet(stage))
     staged = spark.read.schema(rows.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table))
@@ -83,5 +85,5 @@ def overwrite_partitions(rows: DataFrame, table: str, part_col: str) -> None:
 
     Rewriting the same content again is harmless, so no staging is needed.
     """
-    (rows.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table))

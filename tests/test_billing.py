@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -86,3 +87,19 @@ def test_overlaps_match_all_pairs(spark):
             if a[1] == b[1] and a[0] < b[0] and a[2] < a[3] and b[2] < b[3] and a[2] < b[3] and b[2] < a[3]:
                 want.append((a[0], b[0], (min(a[3], b[3]) - max(a[2], b[2])).days, a[2] == b[2] and a[3] == b[3]))
     assert got == sorted(want)
+
+
+def test_days_of_bills_are_not_broadcast(spark, tmp_dir, capsys):
+    # A bill of ten years has 3,653 days: the days outgrow the stored bills they come from.
+    day = dt.date(2020, 1, 1)
+    spark.createDataFrame([(1, "H1", day, dt.date(2030, 1, 1), 5.0, 0.0)],
+                          "bill_id long, home_id string, billing_period_start date, billing_period_end date, "
+                          "total_consumption_kwh double, generation_kwh double").write.parquet(f"{tmp_dir}/bills")
+    points = spark.createDataFrame([("H1", "D1", dt.datetime(2024, 5, 1), 2.0), ("H1", "D1", dt.datetime(2030, 1, 1), 4.0)],
+                                   "hogar string, id_disp string, time timestamp, energy_abs_kwh double")
+    device = spark.createDataFrame([("D1",)], "device_id string")
+    generator = spark.createDataFrame([("G1",)], "generator_id string")
+    got = B.bill_meter_reconciliation(spark.read.parquet(f"{tmp_dir}/bills"), points, device, generator)
+    assert [(r.metered_consumption_kwh, r.n_points) for r in got.collect()] == [(2.0, 1)]
+    got.explain()
+    assert re.search(r"SortMergeJoin \[home_id#\d+, day#\d+\]", capsys.readouterr().out)

@@ -6,6 +6,7 @@ All messages and rows here are made up for the tests.
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -175,6 +176,20 @@ def test_points_get_the_configuration_of_their_time(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_weeks_of_versions_are_not_broadcast(spark, tmp_dir, capsys):
+    # A version that holds for years fills hundreds of weeks: they outgrow the stored versions they come from.
+    schema = ("device_id string, version int, home_id string, device_type string, max_power double, valid_from timestamp, "
+              "valid_to timestamp, is_current boolean")
+    start, end = dt.datetime(2010, 1, 1), dt.datetime(2024, 1, 1)
+    versions = [("A", 1, "H1", "x", 1.0, start, end, False), ("A", 2, "H1", "x", 2.0, end, None, True)]
+    spark.createDataFrame(versions, schema).write.parquet(f"{tmp_dir}/versions")
+    points = spark.createDataFrame([("A", dt.datetime(2020, 1, 1)), ("A", end)], "id_disp string, time timestamp")
+    got = with_config_in_force(points, spark.read.parquet(f"{tmp_dir}/versions"))
+    assert sorted(r.config_version for r in got.collect()) == [1, 2]
+    got.explain()
+    assert re.search(r"SortMergeJoin \[id_disp#\d+, _period#\d+L?\]", capsys.readouterr().out)
+
+
 def plain_import(tables):
     """Outcome counts of a row-by-row import, parents first."""
     loaded, out = {}, Counter()

@@ -32,8 +32,9 @@ def with_config_in_force(points: DataFrame, versions: DataFrame) -> DataFrame:
               .groupBy("_device", "_period").agg(F.collect_list("v").alias("_versions")))
     time = F.col("time")
     holds = lambda v: (v["valid_from"] <= time) & (v["valid_to"].isNull() | (time < v["valid_to"]))
+    # Spark judges the weeks by the size of the versions they come from, a small part of theirs, and would broadcast them.
     return (points.withColumn("_period", F.least(_period(time), F.lit(last)))
-            .join(weekly.withColumnRenamed("_device", "id_disp"), ["id_disp", "_period"], "left")
+            .join(weekly.withColumnRenamed("_device", "id_disp").hint("merge"), ["id_disp", "_period"], "left")
             .withColumn("_v", F.get(F.filter("_versions", holds), F.lit(0)))
             .select(*points.columns, F.col("_v.version").alias("config_version"), F.col("_v.home_id").alias("config_home_id"),
                     F.col("_v.device_type").alias("config_device_type"), F.col("_v.max_power").alias("config_max_power")))

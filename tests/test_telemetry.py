@@ -136,3 +136,10 @@ def test_point_corrections(spark):
     r = out[0]
     assert (r.n_readings, r.first_energy_wh, r.final_energy_wh, r.first_current, r.final_current) == (2, 100.0, 250.0,
                                                                                                      10.0, 11.0)
+
+
+def test_only_rows_of_repeated_keys_are_counted_distinct(spark, capsys):
+    got = A.repeated_readings(A.readings_for_audit(log_df(spark, [reading(), reading({"E": 2}), reading({"id_disp": "D2"}), reading()])))
+    assert [(r.id_disp, r.n_rows, r.n_log_positions, r.n_payloads, r.values_differ) for r in got.collect()] == [("D1", 3, 3, 2, True)]
+    got.explain()
+    assert re.search(r"Expand[\s\S]*LeftSemi", capsys.readouterr().out)

@@ -11,7 +11,7 @@ from vatio.plans import jobs
 from vatio.sinks.context_store import ContextStore
 from vatio.sinks.runs import RunFolders
 from vatio.streaming.device_failures import DeviceDays, device_failures
-from vatio.streaming.monthly_costs import MonthlySums, monthly_costs
+from vatio.streaming.monthly_costs import MonthlySums, energy_changes, monthly_costs
 
 DAY = 86_400_000
 START = 1_700_000_000_000  # 2023-11-14
@@ -84,3 +84,18 @@ def test_followers_keep_costs_and_failures_current(spark, tmp_dir):
             assert abs(row.consumption_kwh - used) < 1e-9 and abs(row.generation_kwh - made) < 1e-9
             assert abs(row.cost_to_date - max(used - made, 0) * 0.5) < 1e-9
             assert row.last_point_time == max(instant(t) for d, t in final if d != "other" and instant(t).date().replace(day=1) == month)
+
+
+def test_energy_changes_compare_only_with_stored_points(spark, capsys):
+    def points(*rows):
+        return spark.createDataFrame([("H1", "x", device, dt.datetime(2024, 1, 1), energy, dt.datetime(2024, 1, 2), 0, offset)
+                                      for device, energy, offset in rows],
+                                     "hogar string, tipo_disp string, id_disp string, time timestamp, energy_abs_kwh double, "
+                                     "log_timestamp timestamp, log_partition int, log_offset long")
+    new = points(("corrected", 5.0, 9), ("late", 7.0, 1), ("added", 3.0, 9))
+    old = points(("corrected", 1.0, 2), ("corrected", 2.0, 3), ("late", 4.0, 5), ("other", 8.0, 1))
+    got = {r.id_disp: r.change for r in energy_changes(old, new).collect()}
+    assert got == {"corrected": 3.0, "late": 0.0, "added": 3.0}
+    capsys.readouterr()
+    energy_changes(new.where("false"), new).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # without stored points, only the sums are shuffled

@@ -24,12 +24,12 @@ def energy_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     ``old`` holds earlier versions, perhaps several of one point; the one latest in the log counts.
     """
-    order = [f"log_{c}" for c in LOG_ORDER]
-    columns = [*POINT_KEY, "energy_abs_kwh", F.struct(*order).alias("rank")]
-    versions = (old.join(new.select(*POINT_KEY), POINT_KEY, "left_semi").select(*columns, F.lit(True).alias("stored"))
-                .unionByName(new.select(*columns, F.lit(False).alias("stored"))))
-    before = F.max_by("energy_abs_kwh", F.when(F.col("stored"), F.col("rank")))
-    points = versions.groupBy(*POINT_KEY).agg((F.max_by("energy_abs_kwh", "rank") - F.coalesce(before, F.lit(0.0))).alias("change"))
+    rank = F.struct(*[f"log_{c}" for c in LOG_ORDER])
+    stored = old.groupBy(*POINT_KEY).agg(F.max_by("energy_abs_kwh", rank).alias("before"), F.max(rank).alias("before_rank"))
+    change = F.when(F.col("before_rank").isNull(), F.col("energy_abs_kwh")).when(
+        F.col("rank") > F.col("before_rank"), F.col("energy_abs_kwh") - F.col("before")).otherwise(F.lit(0.0))
+    points = (new.select(*POINT_KEY, "energy_abs_kwh", rank.alias("rank")).join(stored, POINT_KEY, "left")
+              .withColumn("change", change))
     return (points.groupBy(F.col("hogar").alias("home_id"), "id_disp", F.trunc("time", "month").alias("month"))
             .agg(F.sum("change").alias("change"), F.max("time").alias("last_point_time")))
 

@@ -116,6 +116,17 @@ def test_repeated_strings_match_all_starts(docs, none, rows):
     assert repeated_text.remove_repeated_text(none).count() == 0
 
 
+def test_only_strings_at_the_edge_of_a_match_are_compared_singly(spark, monkeypatch):
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(4000))
+    docs = spark.createDataFrame([(1, text), (2, text[:2000] + "#" + text[2001:])], "doc_id long, text string")  # made up for the test
+    compared, parts = {}, repeated_text._parts
+    monkeypatch.setattr(repeated_text, "_parts", lambda docs, length, width: compared.setdefault(width, parts(docs, length, width)))
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_text.remove_repeated_text(docs).collect()}
+    assert got == {1: (3999, 2), 2: (3999, 2)}
+    assert compared[1].count() < 200  # of about 600 strings around the edit in both texts
+
+
 def test_edited_texts_and_fingerprints(spark, none):
     texts = made_up_texts()
     got = {r.doc_id: r for r in fingerprints.edited_fingerprints(

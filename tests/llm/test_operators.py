@@ -281,3 +281,16 @@ def test_parity_bits_never_exceed_the_difference_of_two_sets():
         bits = sum(int(x).bit_count() for x in (ngram_join.parities(a) ^ ngram_join.parities(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
         assert (bits == 0) == (changed == 0)
+
+
+def test_similar_sets_share_one_of_few_signatures():
+    rng, bands = np.random.default_rng(7), ngram_join.Bands(85)
+    for n in range(40, 1500, 37):
+        a = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        n, new = len(a), rng.integers(0, 2**64, n, dtype=np.uint64)
+        changed = 15 * n // 185  # as many as two similar sets of this size may have changed
+        for b in (np.sort(np.append(a[rng.permutation(n)[changed:]], new[:changed])), a[np.sort(rng.permutation(n)[:-(-85 * n // 100)])],
+                  np.sort(np.append(a, new[:15 * n // 85]))):
+            assert np.isin(bands.signatures(a), bands.signatures(b)).any()
+        # For each of at most two bands, one more than the n-grams in which a partner can differ.
+        assert len(bands.signatures(a)) <= 2 * (15 * n // 85 + 1)

@@ -5,7 +5,8 @@ enough differ in at most k n-grams, so when the hash domain is parted into
 more than k ranges, some range holds the same n-grams in both.  The hash of a
 range's n-grams is a signature, and similar sets share at least one.  Equal
 sets count once, and within a signature's members only pairs that aren't
-connected yet are compared.
+connected yet are compared.  Texts are smaller than their n-grams' hashes, so
+a pair is judged by its two texts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from vatio.operators.graph import connected_components
 from vatio.session import staged
 
 MAX_SET = 2**40
-#: Earlier signatures that a set carries with each of its signatures, so that a pair is compared at one of them.
-CARRIED = 12
 #: Longs of a set's parity bits; see ``parities``.
 PARITY_LONGS = 8
 
@@ -57,7 +56,11 @@ class Bands:
         return 2 * top * (100 - self.percent) // (100 + self.percent)
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """``grams`` are sorted, so a range of the hash domain is a run of them."""
+        """``grams`` are sorted, so a range of the hash domain is a run of them.
+
+        A set needs only its least signatures, one more than can differ from
+        any partner's: the least that both have is among them in either.
+        """
         n, found = len(grams), []
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(T.mix(grams + np.uint64(1)), dtype=np.uint64)])
         band = int(np.searchsorted(self.top, n))
@@ -71,7 +74,9 @@ class Bands:
                 keys = T.mix(sums[edges[1:]] - sums[edges[:-1]] + names)
                 filled = edges[1:] > edges[:-1]
                 # Ranges without n-grams matter only if so few are filled that all of those may differ.
-                found.append(keys[filled] if filled.sum() > k else keys)
+                partner = min(self.top[band], 100 * n // self.percent)
+                most = (n + partner) * (100 - self.percent) // (100 + self.percent)
+                found.append(np.sort(keys[filled])[:most + 1] if filled.sum() > k else keys)
             band += 1
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -102,16 +107,18 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(signature, set_key), one row for each signature of each document."""
+    """(signature, set_key), one row for each signature of each set; a set that many tasks meet comes from each."""
     bands = Bands(percent)
 
     def rows(batches):
+        seen = set()
         for b in batches:
             keys, found, size = [], [], 0
             for _, grams in shingle_sets(b.column("text"), words):
-                if len(grams):
+                if len(grams) and (key := _set_key(grams)) not in seen:
+                    seen.add(key)
                     found.append(bands.signatures(grams))
-                    keys.append(np.full(len(found[-1]), _set_key(grams)))
+                    keys.append(np.full(len(found[-1]), key))
                     size += len(keys[-1])
                 if size > 200_000:
                     yield _pairs(found, keys)
@@ -126,49 +133,32 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "signature long, set_key long")
 
 
-def _grams(docs: DataFrame, words: int) -> DataFrame:
-    """(set_key, grams, parity) of each document that has words."""
+def _texts(docs: DataFrame, words: int) -> DataFrame:
+    """(set_key, size, parity, text) of each document that has words."""
+    def rows(batches):
+        for b in batches:
+            found = [(i, _set_key(g), len(g), parities(g)) for i, g in shingle_sets(b.column("text"), words) if len(g)]
+            if found:
+                at, keys, sizes, parity = zip(*found)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * PARITY_LONGS, pa.int32()), pa.array(np.concatenate(parity)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), lists,
+                                                  b.column("text").take(pa.array(at))], ["set_key", "size", "parity", "text"])
+
+    return docs.select("text").mapInArrow(rows, "set_key long, size long, parity array<long>, text string")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, by their texts' n-grams."""
     def rows(batches):
         for b in batches:
-            keys, found, parity, size = [], [], [], 0
-            for _, g in shingle_sets(b.column("text"), words):
-                if len(g):
-                    keys.append(_set_key(g))
-                    found.append(T.signed(g))
-                    parity.append(parities(g))
-                    size += len(g)
-                if size > 1_000_000:
-                    yield _lists(keys, found, parity)
-                    keys, found, parity, size = [], [], [], 0
-            if keys:
-                yield _lists(keys, found, parity)
-
-    def _lists(keys, found, parity):
-        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), pa.array(np.concatenate(part)))
-                 for part in (found, parity)]
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *lists], ["set_key", "grams", "parity"])
-
-    return docs.select("text").mapInArrow(rows, "set_key long, grams array<long>, parity array<long>")
-
-
-def _shared_grams(grams: DataFrame) -> DataFrame:
-    """(set_key, parity, size, shared) of each set: its n-grams, and how many of them some other set has too."""
-    own = (grams.select("set_key", F.explode("grams").alias("gram")).groupBy("gram")
-           .agg(F.count("*").alias("n"), F.min("set_key").alias("set_key")).where("n = 1")
-           .groupBy("set_key").agg(F.count("*").alias("own")))
-    size = F.size("grams").cast("long")
-    return (grams.select("set_key", "parity", size.alias("size")).join(own, "set_key", "left")
-            .select("set_key", "parity", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")))
-
-
-def _similar(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by their n-grams."""
-    of = lambda side: grams.select(F.col("set_key").alias(side), F.col("grams").alias(f"{side}_grams"))
-    both = F.size(F.array_intersect("a_grams", "b_grams")).cast("long")
-    size = lambda side: F.size(f"{side}_grams").cast("long")
-    return (pairs.join(of("a"), "a").join(of("b"), "b")
-            .where(100 * F.least(size("a"), size("b")) >= percent * F.greatest(size("a"), size("b")))
-            .where(100 * both >= percent * (size("a") + size("b") - both)).select("a", "b"))
+            alike = []
+            for (_, x), (_, y) in zip(shingle_sets(b.column("a_text"), words), shingle_sets(b.column("b_text"), words)):
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                alike.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([b.column("a"), b.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    of = lambda side: texts.select(F.col("set_key").alias(side), F.col("text").alias(f"{side}_text"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_text", "b_text").mapInArrow(rows, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,49 +179,50 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = staged(members, "ngram-members")
 
     # Only sets that share a signature are needed again, once for each distinct set.
-    met = members.select("set_key").distinct()
-    chosen = sets.join(met, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    grams = staged(_grams(docs.join(chosen, "doc_id", "left_semi"), words).dropDuplicates(["set_key"]), "ngram-grams")
+    shared = members.groupBy("set_key").agg(F.count("*").alias("shared"))
+    chosen = sets.join(shared, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = staged(_texts(docs.join(chosen, "doc_id", "left_semi").select("doc_id", "text").distinct(), words), "ngram-texts")
+    # Sets that share most of their signatures come first: they are in the middle of their group.
+    met = staged(texts.select("set_key", "size", "parity").dropDuplicates(["set_key"]).join(shared, "set_key")
+                 .select("set_key", "size", "parity", (-F.col("shared") / F.col("size")).alias("own")), "ngram-met")
 
-    met = staged(_shared_grams(grams).where(F.col("shared") * 100 >= F.col("size") * percent), "ngram-shared")
-    # At most so many n-grams are in both sets of a pair; most pairs of distant copies fall by this bound.
-    both = F.least("shared", "a_shared")
     sizes = F.col("size") + F.col("a_size")
     differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("a_parity")[i])) for i in range(PARITY_LONGS))
-    possible = (both * (100 + percent) >= percent * sizes) & (differing * (100 + percent) <= (100 - percent) * sizes)
-    of_first = lambda rows, columns: rows.select(*[F.col(c).alias(f"a_{c}") for c in columns])
-    # Sets with the fewest n-grams of their own come first: they are in the middle of their group.
-    central = Window.partitionBy("signature").orderBy("own", "set_key")
-    members = members.join(met.select("set_key", (F.col("size") - F.col("shared")).alias("own")), "set_key")
+    possible = ((100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size"))
+                & (differing * (100 + percent) <= (100 - percent) * sizes))
+    of_first = lambda rows: rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns])
+    similar = lambda pairs: staged(_similar(staged(pairs.select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")).distinct(),
+                                                   "ngram-pairs"), texts, words, percent), "ngram-links")
 
     # First each set is compared with one other: the most central one of all its signatures.  Most groups are whole after that.
+    central = Window.partitionBy("signature").orderBy("own", "set_key")
+    members = members.join(met.select("set_key", "own"), "set_key")
     pairs = (members.withColumn("hub", F.first(F.struct("own", "set_key")).over(central)).groupBy("set_key").agg(F.min("hub").alias("hub"))
              .select(F.col("hub.set_key").alias("a_set_key"), "set_key").where("a_set_key <> set_key")
-             .join(met, "set_key").join(of_first(met, met.columns), "a_set_key").where(possible))
-    links, done, block = None, 0, 1
+             .join(met, "set_key").join(of_first(met), "a_set_key").where(possible))
+    groups = connected_components(similar(pairs)).withColumnRenamed("id", "set_key")
+    component = staged(met.join(groups, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component")), "ngram-groups")
+
+    # Then a growing block of each signature's members is compared with the rest, but never two in one group.
+    ranked, done, block = members.withColumn("place", F.row_number().over(central)).drop("own"), 0, 16
     while True:
-        found = staged(_similar(pairs.select(F.col("a_set_key").alias("a"), F.col("set_key").alias("b")), grams, percent), "ngram-links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).withColumnRenamed("id", "set_key")
-        component = staged(met.join(groups, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("component")),
-                           "ngram-groups")
-        # Then a growing block of each signature's members is compared with the rest, but never two in one group.
-        known = members.join(component, "set_key")
-        spread = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        ranked = staged(known.join(spread.where("low <> high").select("signature"), "signature")
-                        .withColumn("place", F.row_number().over(central)), "ngram-open")
-        if ranked.where(F.col("place") > done).isEmpty():
+        known = ranked.join(component, "set_key")
+        spread = known.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
+        still = spread.where((F.col("low") != F.col("high")) & (F.col("last") > done + 1)).select("signature")
+        known = staged(known.join(still, "signature", "left_semi"), "ngram-open")
+        if known.isEmpty():
             break
-        # Two sets mostly share many signatures.  Their pair waits for the least of those: it is passed over wherever
-        # both carry a common earlier one, which can't happen at the least.
-        earlier = Window.partitionBy("set_key").orderBy("signature").rowsBetween(-CARRIED, -1)
-        ranked = (ranked.withColumn("earlier", F.collect_list("signature").over(earlier)).where(F.col("place") > done)
-                  .join(met, "set_key"))
-        hubs = of_first(ranked.where(F.col("place") <= done + block), ranked.columns)
-        pairs = (ranked.join(hubs, (F.col("signature") == F.col("a_signature")) & (F.col("component") != F.col("a_component"))
-                             & (F.col("place") > F.col("a_place")) & possible & ~F.arrays_overlap("earlier", "a_earlier"))
-                 .select("a_set_key", "set_key").distinct())
-        done, block = done + block, block * 16
+        open_ = known.join(met.select("set_key", "size", "parity"), "set_key")
+        hubs = of_first(open_.where((F.col("place") > done) & (F.col("place") <= done + block)))
+        found = similar(open_.join(hubs, (F.col("signature") == F.col("a_signature")) & (F.col("component") != F.col("a_component"))
+                                   & (F.col("place") > F.col("a_place")) & possible))
+        if not found.isEmpty():
+            # Groups that a link ties together become one.
+            of = lambda side: component.select(F.col("set_key").alias(side), F.col("component").alias(f"{side}_group"))
+            tied = connected_components(found.join(of("a"), "a").join(of("b"), "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b")))
+            component = staged(component.join(tied.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left")
+                               .select("set_key", F.coalesce("whole", "component").alias("component")), "ngram-groups")
+        ranked, done, block = known.drop("component"), done + block, block * 64
     rep = sets.join(component, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_key").isNotNull(), F.coalesce("component", "set_key")).alias("component"))
     least = rep.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -83,9 +83,10 @@ def test_watermark_ignores_readings_from_the_future(spark, tmp_dir):
     first = [reading({"tm": ms(t0 + dt.timedelta(days=365))}), reading({"tm": ms(t0)})]
     later = [reading({"tm": ms(t0 + dt.timedelta(minutes=30)), "id_disp": "D2"}),
              reading({"tm": ms(t0 + dt.timedelta(hours=3)), "id_disp": "D3"})]
-    spark.createDataFrame(log_rows(first, start_time=t0), LOG_SCHEMA).write.parquet(os.path.join(src, "a"))
+    # One file each: the order of several would be that of their writing.
+    spark.createDataFrame(log_rows(first, start_time=t0), LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
     spark.createDataFrame(log_rows(later, start_offset=2, start_time=t0 + dt.timedelta(hours=3)),
-                          LOG_SCHEMA).write.parquet(os.path.join(src, "b"))
+                          LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
     stream = (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", "1")
               .option("recursiveFileLookup", "true").parquet(src))
     out = os.path.join(tmp_dir, "out")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tests.helpers import log_df, reading
 from vatio.operators import anomalies as N
 from vatio.operators.analytics import hourly_home_energy
+from vatio.operators.points import latest_readings, point_time, reading_points, sift_readings
+from vatio.operators.telemetry import readings_with_log
 from vatio.plans.common import points as batch_points, store
 from vatio.sources import read_message_log
+from vatio.streaming.tables import LOT, Lots
 from vatio.streaming.telemetry_job import TelemetryJob
 
 
@@ -108,3 +111,34 @@ def test_quiet_batches_and_cancelled_flags(spark, tmp_dir):
         job.process(log_df(spark, batch, start_offset=10 * i, start_time=dt.datetime(2024, 1, 1 + i)), i)
         assert job.read_anomalies().count() == job.read_alerts().count() == (1 if i < 3 else 0)
     assert job.read_episodes().isEmpty() and job.read_points().count() == 2 and job.read_hourly().count() == 2
+
+
+def shuffles(df, capsys):
+    """Shuffles of a query that hasn't run yet, without those of the cached rows it reads."""
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.split("InMemoryRelation")[0].count("Exchange")
+
+
+def test_hours_need_no_further_shuffle(spark, capsys):
+    # Made-up readings: one is sent again with another value, and one that claims an impossible time comes twice.
+    impossible = reading({"tm": 9 * 10 ** 18}, remove=("tipo_disp",))
+    log = log_df(spark, [reading(), reading({"E": 700}), reading({"id_disp": "D2"}), impossible, impossible])
+    sifted = sift_readings(readings_with_log(log))
+    readings = latest_readings(Lots(spark, 5, 0).deal(sifted, point_time(F.col("tm"))), [LOT]).persist()
+    assert [(r.tipo_disp, r.offset) for r in readings.where("reason is not null").orderBy("offset").collect()] == [(None, 3), (None, 4)]
+    points = reading_points(readings, [LOT])
+    assert {r.id_disp: (r.energy_wh, r.log_offset) for r in points.collect()} == {"D1": (700.0, 1), "D2": (1500.0, 2)}
+    hours = hourly_home_energy(points, [LOT])
+    assert shuffles(hours, capsys) == 0
+    assert [r.n_points for r in hours.collect()] == [2]
+    readings.unpersist()
+
+
+def test_only_days_of_several_batches_are_merged_when_read(spark, tmp_dir, capsys):
+    job = TelemetryJob(spark, os.path.join(tmp_dir, "days"))
+    next_day = {"tm": 1700000000000 + 86_400_000}
+    job.process(log_df(spark, [reading(), reading(next_day)]), 0)
+    assert shuffles(job.read_points(), capsys) == 0
+    job.process(log_df(spark, [reading({"E": 700})], start_offset=9, start_time=dt.datetime(2024, 1, 2)), 1)
+    assert sorted(r.energy_wh for r in job.read_points().collect()) == [700.0, 1500.0]

@@ -34,16 +34,20 @@ def home_energy_balance_daily(points: DataFrame, device: DataFrame, generator: D
                       F.greatest(F.col("g") - F.col("c"), F.lit(0.0)).alias("export_kwh"))
 
 
-def hourly_home_energy(points: DataFrame) -> DataFrame:
-    """Energy in and out, peak power and flag counts per home and UTC hour."""
+def hourly_home_energy(points: DataFrame, within: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Energy in and out, peak power and flag counts per home and UTC hour.
+
+    ``within`` names columns that follow from home and hour and by which the points are already dealt out.
+    """
     e = F.col("energy_kwh")
-    return (points.groupBy("hogar", F.date_trunc("hour", F.col("time")).alias("hour"))
+    return (points.groupBy("hogar", F.date_trunc("hour", F.col("time")).alias("hour"), *within)
             .agg(F.count("*").alias("n_points"),
                  F.coalesce(F.sum(F.when(e > 0, e)), F.lit(0.0)).alias("energy_in_kwh"),
                  F.coalesce(F.sum(F.when(e < 0, -e)), F.lit(0.0)).alias("energy_out_kwh"),
                  F.max("abs_power").alias("max_abs_power"),
                  F.count_if(F.col("high_power_flag") == 1).alias("n_high_power"),
-                 F.count_if(F.col("low_voltage_flag") == 1).alias("n_low_voltage")))
+                 F.count_if(F.col("low_voltage_flag") == 1).alias("n_low_voltage"))
+            .drop(*within))
 
 
 def voltage_quality_by_home(points: DataFrame) -> DataFrame:

@@ -9,12 +9,43 @@ swap, so the table never mixes a half-merged state into the next merge.
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows that one task sorts and writes.
+LOT_ROWS = 1_000_000
+LOT = "lot"
+
+
+class Lots:
+    """Deals a batch's points out once, by month and home, for all steps that group by home, device, day or hour.
+
+    A lot holds whole months of its homes: each day goes to few files, and a
+    device's rows of a month are summed before they move.  A month has the more
+    lots the more rows arrived for it, so a batch of a single day is spread too.
+    """
+
+    def __init__(self, spark: SparkSession, rows: int, days: int):
+        months = days // 30 + 2
+        tasks = max(rows / LOT_ROWS, 2 * spark.sparkContext.defaultParallelism)
+        self.homes = math.ceil(tasks / months)
+        self.tasks = months * self.homes
+
+    def deal(self, rows: DataFrame, time: Column) -> DataFrame:
+        month = F.coalesce(F.year(time) * 12 + F.month(time), F.lit(0))
+        lot = month * self.homes + F.pmod(F.xxhash64("hogar"), F.lit(self.homes)).cast("int")
+        return rows.withColumn(LOT, lot).repartitionById(self.tasks, F.col(LOT))
+
+
+def lot_columns(points: DataFrame) -> list[str]:
+    """The columns by which ``points`` are already dealt out, if they are."""
+    return [c for c in points.columns if c == LOT]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,10 +111,12 @@ def overwrite_batch(rows: DataFrame, table: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(table))
 
 
-def overwrite_partitions(rows: DataFrame, table: str, part_col: str) -> None:
+def overwrite_partitions(rows: DataFrame, table: str, part_col: str, dealt: bool = False) -> None:
     """Replace the partitions present in ``rows``, for content computed from other tables only.
 
     Rewriting the same content again is harmless, so no staging is needed.
+    Rows that are ``dealt`` out by lots are written where they are.
     """
-    (rows.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = rows if dealt else rows.hint("rebalance", part_col)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(table))

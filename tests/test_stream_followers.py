@@ -10,8 +10,9 @@ from vatio.operators.telemetry import readings_with_log
 from vatio.plans import jobs
 from vatio.sinks.context_store import ContextStore
 from vatio.sinks.runs import RunFolders
-from vatio.streaming.device_failures import DeviceDays, device_failures
+from vatio.streaming.device_failures import DeviceDays, device_days, device_failures
 from vatio.streaming.monthly_costs import MonthlySums, energy_changes, monthly_costs
+from vatio.streaming.tables import Lots
 
 DAY = 86_400_000
 START = 1_700_000_000_000  # 2023-11-14
@@ -99,3 +100,16 @@ def test_energy_changes_compare_only_with_stored_points(spark, capsys):
     capsys.readouterr()
     energy_changes(new.where("false"), new).explain()
     assert capsys.readouterr().out.count("Exchange") == 1  # without stored points, only the sums are shuffled
+
+
+def test_device_days_use_the_dealt_out_points(spark, capsys):
+    log = log_df(spark, [reading({"tm": at(0)}), reading({"tm": at(0.05)}), reading({"tm": at(1), "id_disp": "D2"})])
+    points = point_rows(readings_with_log(log))
+    dealt = Lots(spark, 3, 0).deal(points, points.time).persist()
+    dealt.count()
+    days = device_days(dealt)
+    capsys.readouterr()
+    days.explain()
+    assert "Exchange" not in capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert {tuple(r)[1:4] for r in days.collect()} == {("D1", instant(at(0)), instant(at(0.05))), ("D2", instant(at(1)), instant(at(1)))}
+    dealt.unpersist()

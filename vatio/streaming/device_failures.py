@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vatio.operators.anomalies import describe
 from vatio.operators.ids import assign_ids
-from vatio.streaming.tables import overwrite_partitions
+from vatio.streaming.tables import lot_columns, overwrite_partitions
 
 DEFAULT_AS_OF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 DEFAULT_SILENCE = dt.timedelta(days=30)
@@ -26,7 +26,7 @@ DAYS_SCHEMA = "hogar string, id_disp string, first timestamp, last timestamp, da
 
 def device_days(points: DataFrame) -> DataFrame:
     """First and last point time of each device and UTC day."""
-    return (points.groupBy(*SERIES, F.to_date("time").alias("date"))
+    return (points.groupBy(*SERIES, F.to_date("time").alias("date"), *lot_columns(points))
             .agg(F.min("time").alias("first"), F.max("time").alias("last")).select("hogar", "id_disp", "first", "last", "date"))
 
 
@@ -44,16 +44,16 @@ def device_failures(days: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, silence
     known = days.where(F.col("first") <= end).withColumn("last", F.when(F.col("last") <= end, F.col("last")).otherwise(F.col("first")))
     length = F.make_dt_interval(secs=F.lit(silence.total_seconds()))
     half = F.make_dt_interval(secs=F.lit(silence.total_seconds() / 2))
-    following = F.lead("first").over(Window.partitionBy(*SERIES).orderBy("date"))
+    following = F.lead("first").over(Window.partitionBy(*SERIES).orderBy("first"))
+    half_over, over = F.col("last_point_time") + half, F.col("last_point_time") + length
     silent = (known.select(*SERIES, F.col("last").alias("last_point_time"), following.alias("following"))
-              .withColumn("timestamp", F.col("last_point_time") + length)
-              .where((F.col("timestamp") <= end) & (F.col("following").isNull() | (F.col("following") > F.col("timestamp"))))
-              .withColumn("half", F.col("last_point_time") + half))
+              .where((over <= end) & (F.col("following").isNull() | (F.col("following") > over))))
     # The device itself has no point in its silence, so any point of the home is another device's.
     homes = known.groupBy("hogar", "date").agg(F.min("first").alias("home_first"), F.max("last").alias("home_last"))
-    looked = silent.withColumn("date", F.explode(F.sequence(F.to_date("half"), F.to_date("timestamp"))))
-    heard = looked.join(homes, ["hogar", "date"]).where("home_last > half and home_first <= timestamp")
-    return heard.select(*SERIES, "last_point_time", "timestamp").distinct()
+    # A silence is looked up once for each day of its second half.  Its other times follow from its start, so only that is copied.
+    looked = silent.select(*SERIES, "last_point_time", F.explode(F.sequence(F.to_date(half_over), F.to_date(over))).alias("date"))
+    heard = looked.join(homes, ["hogar", "date"]).where((F.col("home_last") > half_over) & (F.col("home_first") <= over))
+    return heard.select(*SERIES, "last_point_time").distinct().withColumn("timestamp", over)
 
 
 def failure_anomalies(failures: DataFrame, device: DataFrame, stored_anomalies: DataFrame, severity: int = 3) -> DataFrame:
@@ -88,7 +88,7 @@ class DeviceDays:
 
     def update(self, old: DataFrame, new: DataFrame, merged: DataFrame, dates: list, batch_id: int) -> None:
         # Points are replaced but never vanish, so a day's content follows from its points alone.
-        overwrite_partitions(device_days(merged), self.path, "date")
+        overwrite_partitions(device_days(merged), self.path, "date", dealt=bool(lot_columns(merged)))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(DAYS_SCHEMA).parquet(self.path)

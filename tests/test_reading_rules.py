@@ -2,7 +2,7 @@
 
 from tests.helpers import log_df
 from vatio.operators.log_audit import payload_schema_drift, unparseable_messages
-from vatio.operators.telemetry import enriched_readings
+from vatio.operators.telemetry import enriched_readings, readings_with_log
 
 GOOD = '"id_disp": "D", "tm": 5'
 CASES = [  # (message, hogar of the reading it gives, reason if it gives none)
@@ -12,6 +12,9 @@ CASES = [  # (message, hogar of the reading it gives, reason if it gives none)
     ('{"hogar": 7.50, %s}' % GOOD, "7.50", None),
     ('{"hogar": -3, %s}' % GOOD, "-3", None),
     ('{"x": {"hogar": 5}, "hogar": "H", %s}' % GOOD, "H", None),
+    ('{"hogar": "7.50", "tipo_disp": 5, %s}' % GOOD, "7.50", None),
+    ('{"hogar": "true", "tipo_disp": 5, %s}' % GOOD, "true", None),
+    ('{"hogar": "[1]", "tipo_disp": 5, %s}' % GOOD, "[1]", None),
     ('{"hogar": "H", %s} x' % GOOD, None, "not_json"),
     ('{"hogar": "H", %s}{"a": 1}' % GOOD, None, "not_json"),
     ('{"hogar": "H", %s}, {"a": 1}' % GOOD, None, "not_json"),
@@ -39,3 +42,11 @@ def test_drift_counts_top_level_members(spark):
     log = log_df(spark, ['\n{"hogar": "H", "rssi": 1}', '{"hogar": 5, "rssi": 1}', '{"x": {"hogar": "H"}, "rssi": 1}', '{"rssi": 1} x', '["rssi"]'])
     got = {r.member: (r.n_rows, r.n_with_hogar) for r in payload_schema_drift(log).collect()}
     assert got == {"rssi": (3, 1), "x": (1, 0)}
+
+
+def test_types_are_looked_up_once_per_message(spark, capsys):
+    readings_with_log(log_df(spark, ['{"hogar": 5, %s}' % GOOD])).explain()
+    plan = capsys.readouterr().out
+    # Filters and projections on the parsed members use them as they are, without looking at the text again.
+    steps = [step for step in plan.split("+- ") if "RLIKE" in step or "parseJson" in step]
+    assert len(steps) == 1 and steps[0].startswith("Generate inline")
